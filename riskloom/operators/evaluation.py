@@ -60,14 +60,15 @@ def classification_report(df: DataFrame, label: str = "Class", pred: str = "pred
     def wavg(a, b):
         return _z(ratio(a * s0 + b * s1, total))
 
-    rows = F.array(
-        F.struct(F.lit("0").alias("label"), p0.alias("precision"), r0.alias("recall"), f0.alias("f1"),
-                 s0.alias("support")),
-        F.struct(F.lit("1"), p1, r1, f1, s1),
-        F.struct(F.lit("accuracy"), F.lit(None).cast("double"), F.lit(None).cast("double"), acc, total),
-        F.struct(F.lit("macro avg"), (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, total),
-        F.struct(F.lit("weighted avg"), wavg(p0, p1), wavg(r0, r1), wavg(f0, f1), total),
-    )
+    def row(name, p, r, f, support):
+        return F.struct(F.lit(name).alias("label"), p.cast("double").alias("precision"),
+                        r.cast("double").alias("recall"), f.cast("double").alias("f1"),
+                        support.cast("long").alias("support"))
+
+    none = F.lit(None).cast("double")
+    rows = F.array(row("0", p0, r0, f0, s0), row("1", p1, r1, f1, s1), row("accuracy", none, none, acc, total),
+                   row("macro avg", (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, total),
+                   row("weighted avg", wavg(p0, p1), wavg(r0, r1), wavg(f0, f1), total))
     return c.select(F.inline(rows)).select("label", F.col("precision").cast("double"),
                                            F.col("recall").cast("double"), F.col("f1").cast("double"),
                                            F.col("support").cast("long"))

@@ -13,14 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, functions as F
 
 from riskloom.operators.ordering import running_totals
+from riskloom.session import materialize
 
 
 def exact_quantiles(df: DataFrame, value: str, quantiles: dict[str, float],
                     group_by: Sequence[str] = ()) -> DataFrame:
     """One row per group with a column per named quantile of the non-null ``value``s."""
     group_by = list(group_by)
-    counts = (df.where(F.col(value).isNotNull()).groupBy(*group_by, value)
-              .agg(F.count(F.lit(1)).alias("_cnt")))
+    counts = materialize(df.where(F.col(value).isNotNull()).groupBy(*group_by, value)
+                         .agg(F.count(F.lit(1)).alias("_cnt")), "value_counts")
     ranked = running_totals(counts, [value], {"_cum": "_cnt"}, group_by)
     totals = counts.groupBy(*group_by).agg(F.sum("_cnt").alias("_n"))
     joined = ranked.join(totals, on=group_by, how="inner") if group_by else ranked.crossJoin(F.broadcast(totals))

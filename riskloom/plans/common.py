@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from riskloom.operators.cleaning import clean_transactions
 from riskloom.operators.labels import attach_labels
 from riskloom.operators.sampling import chronological_split
+from riskloom.session import materialize
 from riskloom.sources.tables import read_table
 
 
@@ -15,8 +16,8 @@ def cleaned(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_history(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned history with ``position`` and ``part`` ('train' / 'stream')."""
-    return chronological_split(cleaned(spark, root))
+    """Cleaned history with ``position`` and ``part`` ('train' / 'stream'), written once and re-read."""
+    return materialize(chronological_split(cleaned(spark, root)), "split_history")
 
 
 def train_and_stream(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

@@ -58,3 +58,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as Parquet under the checkpoint root and return the re-read table.
+
+    Used where an intermediate result feeds several passes (counts, samples, windows): later
+    passes scan the written table instead of recomputing its lineage, and a lost executor
+    recomputes from the written files rather than from the source.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
