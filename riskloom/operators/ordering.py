@@ -81,17 +81,20 @@ def bucket_expr(df: DataFrame, keys: Sequence[str], n: int | None = None, bucket
 
 def running_totals(df: DataFrame, order_by: Sequence[str], sums: dict[str, str | Column] | None = None,
                    group_by: Sequence[str] = (), previous: dict[str, str | Column] | None = None,
-                   buckets: int | None = None, seed: int = 17) -> DataFrame:
+                   buckets: int | None = None, seed: int = 17,
+                   maxes: dict[str, str | Column] | None = None) -> DataFrame:
     """Add running sums and previous-row values in the order ``order_by`` within ``group_by``.
 
     ``sums`` maps output name -> expression; the output holds the inclusive running sum.
     ``previous`` maps output name -> expression; the output holds that expression on the
-    previous row of the same group (NULL on a group's first row).  Order and group keys must
+    previous row of the same group (NULL on a group's first row).  ``maxes`` maps output
+    name -> orderable expression; the output holds its running maximum (NULLs ignored).  Order and group keys must
     be non-null, and ``group_by + order_by`` should identify rows uniquely (ties would be
     ordered arbitrarily).
     """
     sums = dict(sums or {})
     previous = dict(previous or {})
+    maxes = dict(maxes or {})
     group_by, order_by = list(group_by), list(order_by)
     keys = group_by + order_by
     base = df
@@ -99,6 +102,8 @@ def running_totals(df: DataFrame, order_by: Sequence[str], sums: dict[str, str |
         base = base.withColumn(f"__w_{name}", F.col(c) if isinstance(c, str) else c)
     for name, c in list(previous.items()):
         base = base.withColumn(f"__v_{name}", F.col(c) if isinstance(c, str) else c)
+    for name, c in list(maxes.items()):
+        base = base.withColumn(f"__x_{name}", F.col(c) if isinstance(c, str) else c)
 
     bucket = bucket_expr(base, keys, buckets=buckets, seed=seed)
     part = ["__bucket"] + group_by
@@ -109,6 +114,8 @@ def running_totals(df: DataFrame, order_by: Sequence[str], sums: dict[str, str |
     out = staged
     for name in sums:
         out = out.withColumn(f"__in_{name}", F.sum(f"__w_{name}").over(w_run))
+    for name in maxes:
+        out = out.withColumn(f"__inx_{name}", F.max(f"__x_{name}").over(w_run))
     if previous:
         out = out.withColumn("__first", F.row_number().over(w_ord) == 1)
         for name in previous:
@@ -117,6 +124,7 @@ def running_totals(df: DataFrame, order_by: Sequence[str], sums: dict[str, str |
     aggs = [F.sum(f"__w_{name}").alias(f"__tot_{name}") for name in sums]
     order_struct = F.struct(*order_by)
     aggs += [F.max_by(f"__v_{name}", order_struct).alias(f"__last_{name}") for name in previous]
+    aggs += [F.max(f"__x_{name}").alias(f"__totx_{name}") for name in maxes]
     if not aggs:
         aggs = [F.count(F.lit(1)).alias("__rows")]
     summary = staged.groupBy(*part).agg(*aggs)
@@ -128,7 +136,11 @@ def running_totals(df: DataFrame, order_by: Sequence[str], sums: dict[str, str |
                        F.lit(0)))
     for name in previous:
         summary = summary.withColumn(f"__prev_{name}", F.lag(f"__last_{name}").over(w_sum))
-    summary = summary.select(*part, *[f"__off_{n}" for n in sums], *[f"__prev_{n}" for n in previous])
+    for name in maxes:
+        summary = summary.withColumn(
+            f"__offx_{name}", F.max(f"__totx_{name}").over(w_sum.rowsBetween(Window.unboundedPreceding, -1)))
+    summary = summary.select(*part, *[f"__off_{n}" for n in sums], *[f"__prev_{n}" for n in previous],
+                             *[f"__offx_{n}" for n in maxes])
 
     joined = out.join(summary, on=part, how="inner")
     for name in sums:
@@ -136,6 +148,8 @@ def running_totals(df: DataFrame, order_by: Sequence[str], sums: dict[str, str |
     for name in previous:
         joined = joined.withColumn(
             name, F.when(F.col("__first"), F.col(f"__prev_{name}")).otherwise(F.col(f"__lag_{name}")))
+    for name in maxes:
+        joined = joined.withColumn(name, F.greatest(F.col(f"__inx_{name}"), F.col(f"__offx_{name}")))
     return joined.drop(*[c for c in joined.columns if c.startswith("__")])
 
 
