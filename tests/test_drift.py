@@ -21,3 +21,27 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql, key):
     root = request.getfixturevalue(which)
     frames_equal(spark_pdf(job(spark, root)), duck(root, sql), key)
+
+
+def test_daily_scan_equals_per_day_tables(spark, sf001):
+    """Each day of the grouped scan equals the ungrouped PSI and KS over that day's log rows."""
+    from pyspark.sql import functions as F
+
+    from riskloom.operators import drift as D
+    from riskloom.plans.common import train_and_stream
+    from riskloom.schemas import KEY_DRIFT_COLUMNS
+    from riskloom.sources.tables import read_table
+
+    scan = spark_pdf(J.daily_drift_scan(spark, sf001))
+    ref, _ = train_and_stream(spark, sf001)
+    log = read_table(spark, sf001, "score_log").withColumn("day", F.to_date("prediction_time"))
+    days = sorted({d for d in scan.day})
+    assert len(days) == log.select("day").distinct().count()
+    for day in days[:3]:
+        cur = log.where(F.col("day") == F.lit(day))
+        p = spark_pdf(D.psi_table(ref, cur, KEY_DRIFT_COLUMNS).select("column_name", "psi", "status"))
+        k = spark_pdf(D.ks_table(ref, cur, KEY_DRIFT_COLUMNS).select("column_name", "ks_statistic", "p_value"))
+        exp = p.merge(k, on="column_name").rename(columns={"column_name": "feature"})
+        got = scan[scan.day == day][["feature", "psi", "status", "ks_statistic", "p_value"]]
+        frames_equal(got.reset_index(drop=True), exp[["feature", "psi", "status", "ks_statistic", "p_value"]], ["feature"])
+        assert (scan[scan.day == day].rows == cur.count()).all()
