@@ -52,6 +52,35 @@ def _splitters(df: DataFrame, keys: Sequence[str], n: int, buckets: int, seed: i
     return out
 
 
+def _sql_literal(v) -> str | None:
+    """A Spark SQL literal for simple values, or None when a Column literal is needed."""
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, int):
+        return f"{v}L"
+    if isinstance(v, float):
+        return f"CAST('{v!r}' AS DOUBLE)" if math.isfinite(v) else None
+    if isinstance(v, str):
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return None
+
+
+def _ge_sql(keys: Sequence[str], values: tuple) -> str:
+    expr = None
+    for k, v in reversed(list(zip(keys, values))):
+        c, lv = f"`{k}`", _sql_literal(v)
+        expr = f"({c} >= {lv})" if expr is None else f"(({c} > {lv}) OR (({c} = {lv}) AND {expr}))"
+    return expr
+
+
+def _tree_sql(keys: Sequence[str], splitters: list[tuple], lo: int, hi: int) -> str:
+    if lo == hi:
+        return str(lo)
+    mid = (lo + hi + 1) // 2
+    return (f"CASE WHEN {_ge_sql(keys, splitters[mid - 1])} THEN {_tree_sql(keys, splitters, mid, hi)} "
+            f"ELSE {_tree_sql(keys, splitters, lo, mid - 1)} END")
+
+
 def _ge(keys: Sequence[str], values: tuple) -> Column:
     """Lexicographic (keys...) >= (values...)."""
     expr = None
@@ -62,6 +91,9 @@ def _ge(keys: Sequence[str], values: tuple) -> Column:
 
 
 def _tree(keys: Sequence[str], splitters: list[tuple], lo: int, hi: int) -> Column:
+    """A balanced comparison tree over the splitters; one SQL expression when literals allow."""
+    if all(_sql_literal(v) is not None for s in splitters for v in s):
+        return F.expr(_tree_sql(keys, splitters, lo, hi)).cast("int")
     if lo == hi:
         return F.lit(lo)
     mid = (lo + hi + 1) // 2
