@@ -13,7 +13,7 @@ from riskloom.plans.sql_text import LABELED_LOG_SQL, STREAM_SQL, TRAIN_SQL, ks_s
 from riskloom.plans.history import ENGINEER_FEATURES_SQL
 from riskloom.schemas import FEATURE_COLUMNS, KEY_DRIFT_COLUMNS, V_COLUMNS
 from riskloom.session import work_dir
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, write_report
 
 DRIFT_COLUMNS = V_COLUMNS + ["Amount"]
 
@@ -165,8 +165,7 @@ def drift_report(spark: SparkSession, root: str) -> DataFrame:
             k.select("column_name", "ks_statistic", "p_value"), "column_name", "full")
         detail.write.parquet(f"{out}/detail")
     stamp = _dt.datetime.now(_dt.timezone.utc)
-    report.withColumn("timestamp", F.lit(stamp)).coalesce(1).write.json(f"{out}/report")
-    return spark.read.schema(report.schema).json(f"{out}/report").select(*REPORT_COLUMNS)
+    return write_report(report.withColumn("timestamp", F.lit(stamp)), f"{out}/report").select(*REPORT_COLUMNS)
 
 
 def daily_drift_scan(spark: SparkSession, root: str) -> DataFrame:

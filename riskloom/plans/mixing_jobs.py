@@ -12,6 +12,7 @@ from riskloom.operators.snapshots import SnapshotStore
 from riskloom.plans.common import labelled_log, train_and_stream
 from riskloom.schemas import FEATURE_COLUMNS, INPUT_COLUMNS
 from riskloom.session import work_dir
+from riskloom.sources.tables import write_report
 
 REF_RATIO = 0.75
 
@@ -45,7 +46,6 @@ def prepare_training_data(spark: SparkSession, root: str) -> DataFrame:
     row = s.first()
     version = store.save(table, metadata={"ref_ratio_target": REF_RATIO, "total_records": row["total_records"]})
     stats_df = s.withColumn("version", F.lit(version)).withColumn("created_at", F.lit(dt.datetime.now()))
-    stats_df.coalesce(1).write.json(f"{base}/mix_stats")
-    return spark.read.schema(stats_df.schema).json(f"{base}/mix_stats").select(
+    return write_report(stats_df, f"{base}/mix_stats").select(
         F.col("total_records").cast("long"), F.col("ref_rows").cast("long"), F.col("live_rows").cast("long"),
         F.col("class_0").cast("long"), F.col("class_1").cast("long"), "ref_ratio", "live_ratio")

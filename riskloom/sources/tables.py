@@ -22,3 +22,33 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(root, name))
+
+
+def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read headed CSV files; empty fields are NULL.
+
+    With a declared ``schema`` (a ``StructType`` or DDL string) columns are taken by header
+    name and no inference pass runs; without one the types are inferred, which costs an
+    extra full read of the input and should be avoided on large inputs.
+    """
+    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE")
+    if schema is not None:
+        reader = reader.schema(schema).option("enforceSchema", "false")
+    else:
+        reader = reader.option("inferSchema", "true")
+    return reader.csv(path)
+
+
+def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+    """Write ``df`` as a Parquet dataset (replacing it by default) and return the path."""
+    df.write.mode(mode).parquet(path)
+    return path
+
+
+def write_report(report: DataFrame, path: str) -> DataFrame:
+    """Save a small report table (a few rows, such as one drift report) as one JSON file and read it back.
+
+    Only for tables whose size is bounded by construction: the rows are gathered into one file.
+    """
+    report.coalesce(1).write.mode("overwrite").json(path)
+    return report.sparkSession.read.schema(report.schema).json(path)
