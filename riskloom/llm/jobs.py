@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from riskloom.llm import byte_bpe, decontaminate, language, secrets, simhash
-from riskloom.llm.texts import fold
+from riskloom.llm import byte_bpe, decontaminate, language, lattice_lm, quality, secrets, simhash, toxicity
+from riskloom.llm.texts import bounded_sample, fold
 from riskloom.sources.tables import read_table
 
 
@@ -46,3 +46,37 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items that occur in documents, with the share of their five-word shingles found there."""
     return decontaminate.contaminated(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+SAMPLE_PER_CLASS = 1500
+"""Classifiers learn from about this many labelled documents of each class at most."""
+
+
+def _sample(spark: SparkSession, root: str, label: str, folds: int, held_out: int) -> DataFrame:
+    """Texts and labels of a bounded sample outside the held-out fold."""
+    labels = read_table(spark, root, "labels").where(F.col(label).isNotNull() & (fold("doc_id", folds) != held_out))
+    chosen = bounded_sample(labels, "doc_id", label, SAMPLE_PER_CLASS).select("doc_id", F.col(label).alias("label"))
+    return read_table(spark, root, "documents").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is of good quality, by a classifier that learns from labelled ones."""
+    model = quality.train(_sample(spark, root, "quality", 5, 0))
+    scored = read_table(spark, root, "documents").select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), quality.good_probability(model, "text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, by a classifier that learns from labelled ones."""
+    model = toxicity.train(_sample(spark, root, "toxic", 3, 1))
+    scored = read_table(spark, root, "documents").select(
+        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), toxicity.toxic_probability(model, "text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is under language models that learn from nine tenths of them."""
+    docs = read_table(spark, root, "documents")
+    scored = lattice_lm.score(docs, docs.where(fold("doc_id", 10) != 0), tokenizer_file("piece_bpe_32k.model"))
+    return scored.withColumn("held_out", fold("doc_id", 10) == 0)

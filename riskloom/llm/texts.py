@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from riskloom.functions.hashing import seeded_uniform
+
 CHARS_PER_SLICE = 1 << 20
 
 
@@ -54,12 +58,18 @@ def fold(id_column: str | Column, folds: int) -> Column:
     return F.crc32(column.cast("string").cast("binary")) % folds
 
 
-def bounded_sample(rows: DataFrame, id_column: str, strata: str, per_stratum: dict) -> DataFrame:
-    """Ids and ``strata`` values of at most ``per_stratum[value]`` rows of each value, chosen by a hash of the id."""
-    parts = [rows.where(F.col(strata) == value).select(id_column, strata)
-             .orderBy(F.xxhash64(F.lit(42), F.col(id_column)), id_column).limit(most)
-             for value, most in per_stratum.items()]
-    picked = parts[0]
-    for part in parts[1:]:
-        picked = picked.unionByName(part)
-    return picked
+def bounded_sample(labelled: DataFrame, id_column: str, label: str, most: int) -> DataFrame:
+    """About ``most`` rows of each label at most, chosen by a hash of their id; smaller classes stay whole."""
+    sizes = {r[0]: r[1] for r in labelled.groupBy(label).count().collect() if r[0] is not None}
+    chosen = F.lit(False)
+    for value, size in sizes.items():
+        chosen |= (F.col(label) == value) & (seeded_uniform(42, "sample", id_column) < most / size)
+    return labelled.where(chosen)
+
+
+def fit_in_task(rows: DataFrame, fit: Callable[[Iterable[pd.DataFrame]], object]) -> object:
+    """``fit`` over the rows in one task, for samples of bounded size; the driver gets only the result."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame({"model": [pickle.dumps(fit(batches))]})
+
+    return pickle.loads(rows.repartition(1).mapInPandas(run, "model binary").first()["model"])
