@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from riskloom.llm import byte_bpe, decontaminate, language, lattice_lm, quality, secrets, simhash, toxicity
+from riskloom.llm import byte_bpe, decontaminate, language, lattice_lm, order_minhash, quality, repeats, secrets, simhash, toxicity
 from riskloom.llm.texts import bounded_sample, fold
 from riskloom.sources.tables import read_table
 
@@ -80,3 +80,13 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     scored = lattice_lm.score(docs, docs.where(fold("doc_id", 10) != 0), tokenizer_file("piece_bpe_32k.model"))
     return scored.withColumn("held_out", fold("doc_id", 10) == 0)
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Order-sensitive fingerprints of every document, of an edited text, and how alike they are."""
+    return order_minhash.edit_sensitivity(read_table(spark, root, "documents"))
+
+
+def document_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document without passages of 50 bytes that an earlier one holds."""
+    return repeats.remove_repeats(read_table(spark, root, "documents")).drop("kept")
