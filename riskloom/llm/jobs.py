@@ -78,7 +78,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is under language models that learn from nine tenths of them."""
     docs = read_table(spark, root, "documents")
-    scored = lattice_lm.score(docs, docs.where(fold("doc_id", 10) != 0), tokenizer_file("piece_bpe_32k.model"))
+    scored = lattice_lm.score(docs, fold("doc_id", 10) != 0, tokenizer_file("piece_bpe_32k.model"))
     return scored.withColumn("held_out", fold("doc_id", 10) == 0)
 
 

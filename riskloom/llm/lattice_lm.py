@@ -18,15 +18,15 @@ from collections.abc import Iterator
 import pandas as pd
 import sentencepiece
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from riskloom.llm.texts import BoundedCache
 from riskloom.session import materialize
 
 END = b"\n"
 """The end of a text among the word counts; white space can't be a word."""
 FREQUENT_WORDS = 100_000
 SMOOTHING = 0.1
+PART = 40
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -39,7 +39,8 @@ class Lattice:
 
     def __init__(self, weights: dict[str, float], end: float = 0.0):
         self.weights, self.end = weights, end
-        self.longest = max(map(len, weights))
+        self.chances = {piece: math.exp(weight) for piece, weight in weights.items()}
+        self.longest = max(len(piece) for piece in weights if not piece.startswith("<0x"))
 
     @classmethod
     def from_vocabulary(cls, path: str) -> Lattice:
@@ -50,21 +51,10 @@ class Lattice:
         total = math.log(sum(1 / (10 + place) for place in range(len(ids))))
         return cls({model.id_to_piece(i): -math.log(10 + place) - total for place, i in enumerate(ids)})
 
-    def arcs(self, word: bytes) -> tuple[int, list[list[tuple[int, float, tuple[str, ...]]]]]:
-        """Length of the marked word; for each end the (start, log-probability, pieces) that lead there.
-
-        A character that is no piece is spelled by its bytes.
-        """
-        text = "▁" + word.decode("utf-8", "surrogatepass")
-        known, longest, arcs = self.weights.get, self.longest, []
-        for end in range(1, len(text) + 1):
-            here = [(start, weight, (piece,)) for start in range(max(0, end - longest), end)
-                    if (weight := known(piece := text[start:end])) is not None]
-            if not here or here[-1][0] != end - 1:
-                spelled = tuple(f"<0x{b:02X}>" for b in text[end - 1].encode("utf-8", "surrogatepass"))
-                here.append((end - 1, sum(self.weights[b] for b in spelled), spelled))
-            arcs.append(here)
-        return len(text), arcs
+    @staticmethod
+    def spelled(character: str) -> tuple[str, ...]:
+        """The byte pieces of a character that is no piece itself."""
+        return tuple(f"<0x{b:02X}>" for b in character.encode("utf-8", "surrogatepass"))
 
     def log_probability(self, word: bytes) -> float:
         """Natural logarithm of the word's probability over all its segmentations."""
@@ -74,26 +64,38 @@ class Lattice:
             terms = [forward[start] + weight for start in range(max(0, end - longest), end)
                      if (weight := known(text[start:end])) is not None]
             if known(text[end - 1]) is None:
-                spelled = text[end - 1].encode("utf-8", "surrogatepass")
-                terms.append(forward[-1] + sum(self.weights[f"<0x{b:02X}>"] for b in spelled))
+                terms.append(forward[-1] + sum(self.weights[b] for b in self.spelled(text[end - 1])))
             forward.append(_log_sum(terms))
         return forward[-1]
 
     def expect(self, word: bytes, times: float, expected: dict[str, float]) -> None:
-        """Add how often each piece is expected in ``times`` occurrences of the word."""
-        length, arcs = self.arcs(word)
-        forward = [0.0]
-        for here in arcs:
-            forward.append(_log_sum([forward[start] + weight for start, weight, _ in here]))
-        backward: list[float] = [-math.inf] * length + [0.0]
-        for end in range(length, 0, -1):
-            after = backward[end]
-            for start, weight, pieces in arcs[end - 1]:
-                through = weight + after
-                share = times * math.exp(forward[start] + through - forward[-1])
+        """Add how often each piece is expected in ``times`` occurrences of the word.
+
+        Very long words count part by part, which keeps their probabilities within floating-point range.
+        """
+        whole = "▁" + word.decode("utf-8", "surrogatepass")
+        for at in range(0, len(whole), PART):
+            text = whole[at:at + PART]
+            known, longest, arcs = self.chances.get, self.longest, []
+            forward, backward = [1.0], [0.0] * len(text) + [1.0]
+            for end in range(1, len(text) + 1):
+                total = 0.0
+                for start in range(max(0, end - longest), end):
+                    if chance := known(piece := text[start:end]):
+                        total += forward[start] * chance
+                        arcs.append((start, end, chance, (piece,)))
+                if known(text[end - 1]) is None:
+                    spelled = self.spelled(text[end - 1])
+                    chance = math.prod(self.chances[b] for b in spelled)
+                    total += forward[end - 1] * chance
+                    arcs.append((end - 1, end, chance, spelled))
+                forward.append(total)
+            scale = times / forward[-1]
+            for start, end, chance, pieces in reversed(arcs):
+                through = chance * backward[end]
+                backward[start] += through
                 for piece in pieces:
-                    expected[piece] = expected.get(piece, 0.0) + share
-                backward[start] = through if backward[start] == -math.inf else _log_sum([backward[start], through])
+                    expected[piece] = expected.get(piece, 0.0) + scale * forward[start] * through
 
 
 def _log_sum(terms: list[float]) -> float:
@@ -104,17 +106,28 @@ def _log_sum(terms: list[float]) -> float:
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """(word, n) over a column ``text``, ends of texts included."""
+    """(word, n) over columns ``text`` and ``learn``: all words, ends included, counted where ``learn`` is true."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            seen: Counter = Counter({END: len(batch)})
-            for text in batch["text"]:
-                seen.update(split_words(text))
-            yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
+            seen: Counter = Counter({END: int(batch["learn"].sum())})
+            others: set[bytes] = set()
+            for text, learn in zip(batch["text"], batch["learn"]):
+                (seen if learn else others).update(split_words(text))
+            others -= seen.keys()
+            yield pd.DataFrame({"word": [*seen.keys(), *others], "n": [*seen.values(), *[0] * len(others)]})
 
     return texts.mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def weighed(lattice: Lattice, counts: DataFrame) -> DataFrame:
+    """Each counted word with its log-probability under the lattice, found once for the whole corpus."""
+    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(weight=[lattice.end if w == END else lattice.log_probability(w) for w in map(bytes, batch["word"])])
+
+    return counts.mapInPandas(weigh, "word binary, n long, weight double")
+
+
 def fitted(lattice: Lattice, counts: DataFrame) -> Lattice:
     """The lattice with weights by expected counts over all counted words; the driver gets one row per piece."""
     def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -124,7 +137,7 @@ def fitted(lattice: Lattice, counts: DataFrame) -> Lattice:
                 lattice.expect(bytes(word), n, expected)
         yield pd.DataFrame({"piece": list(expected), "n": list(expected.values())})
 
-    words = counts.where(F.col("word") != F.lit(END))
+    words = counts.where((F.col("word") != F.lit(END)) & (F.col("n") > 0))
     found = {r["piece"]: r["n"] for r in words.mapInPandas(expect, "piece string, n double")
              .groupBy("piece").agg(F.sum("n").alias("n")).collect()}
     ends = counts.where(F.col("word") == F.lit(END)).agg(F.sum("n")).first()[0] or 0
@@ -133,8 +146,9 @@ def fitted(lattice: Lattice, counts: DataFrame) -> Lattice:
                    math.log(ends + SMOOTHING) - total)
 
 
-def _frequent(counts: DataFrame) -> dict[bytes, int]:
-    """Every word from some count on, that count chosen so that they are at most FREQUENT_WORDS."""
+def _frequent(counts: DataFrame) -> dict[bytes, tuple[int, float]]:
+    """Count and weight of every word from some count on, chosen so that they are at most FREQUENT_WORDS."""
+    counts = counts.where("n > 0")
     level = F.floor(8 * F.log2("n")).cast("int")
     room, least = FREQUENT_WORDS, None
     for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
@@ -142,49 +156,50 @@ def _frequent(counts: DataFrame) -> dict[bytes, int]:
         if room < 0:
             break
         least = row["level"]
-    return {} if least is None else {bytes(r["word"]): r["n"] for r in counts.where(level >= least).collect()}
+    return {} if least is None else {bytes(r["word"]): (r["n"], r["weight"]) for r in counts.where(level >= least).collect()}
 
 
-def score(docs: DataFrame, training: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Score whole texts after learning from the texts of ``training``.
+def score(docs: DataFrame, learn: Column, vocabulary: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Score whole texts after learning from those rows where ``learn`` is true.
 
     Returns for every row: ``doc_id``; ``n_tokens``, its words and one end; ``n_known``, those seen in
     training; ``train_tokens``; ``base_score``, the smoothed word unigram; and ``score``, the lattice's
     log10 probability.  NULL counts as the empty text, which has only its end.
     """
     spark = docs.sparkSession
-    counts = materialize(count_words(training.select(F.col(text).alias("text"))), "word-counts")
-    size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    counts = materialize(count_words(rows.select("text", "learn")), "word-counts")
+    size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("words")).first()
     unit = math.log10(size["tokens"] + SMOOTHING * (size["words"] + 1))
-    shared = spark.sparkContext.broadcast((fitted(Lattice.from_vocabulary(vocabulary), counts), _frequent(counts)))
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    counts = materialize(weighed(fitted(Lattice.from_vocabulary(vocabulary), counts), counts), "word-weights")
+    shared = spark.sparkContext.broadcast(_frequent(counts))
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lattice, frequent = shared.value
-        parts = BoundedCache(lattice.log_probability)
-        base = {word: math.log10(n + SMOOTHING) for word, n in frequent.items()}
+        base = {word: (math.log10(n + SMOOTHING), weight) for word, (n, weight) in shared.value.items()}
         number = TaskContext.get().partitionId() << 40
         for batch in batches:
             out = []
             for key, body in zip(batch["doc_id"], batch["text"]):
                 words = split_words(body)
                 seen = Counter(words)
-                total = lattice.end + sum([n * parts[w] for w, n in seen.items()])
                 seen[END] = 1
-                known = {w: n for w, n in seen.items() if w in base}
+                known = [(n, *base[w]) for w, n in seen.items() if w in base]
                 rest = [(w, n) for w, n in seen.items() if w not in base]
-                out.append((number, key, len(words) + 1, sum(known.values()), sum([n * base[w] for w, n in known.items()]),
-                            total / math.log(10), [w for w, _ in rest], [n for _, n in rest]))
+                out.append((number, key, len(words) + 1, sum([n for n, _, _ in known]), sum([n * b for n, b, _ in known]),
+                            sum([n * weight for n, _, weight in known]), [w for w, _ in rest], [n for _, n in rest]))
                 number += 1
-            yield pd.DataFrame(out, columns=["row", "doc_id", "n_tokens", "known", "base", "score", "words", "times"])
-
-    looked = materialize(rows.mapInPandas(look_up, f"row long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, "
-                         "n_tokens long, known long, base double, score double, words array<binary>, times array<int>"), "scores")
-    rare = (looked.select("row", F.explode(F.arrays_zip("words", "times")).alias("w")).select("row", "w.words", "w.times")
-            .join(counts, F.col("words") == F.col("word"), "left")
-            .groupBy("row").agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-                                F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + F.lit(SMOOTHING))).alias("rare_base")))
+            yield pd.DataFrame(out, columns=["row", "doc_id", "n_tokens", "known", "base", "weight", "words", "times"])
+
+    looked = materialize(rows.drop("learn").mapInPandas(look_up, f"row long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, "
+                         "n_tokens long, known long, base double, weight double, words array<binary>, times array<int>"), "scores")
+    times = F.col("w.times")
+    rare = (looked.select("row", F.explode(F.arrays_zip("words", "times")).alias("w"))
+            .join(counts, F.col("w.words") == F.col("word"))
+            .groupBy("row").agg(F.sum(F.when(F.col("n") > 0, times).otherwise(0)).alias("rare_known"),
+                                F.sum(times * F.log10(F.col("n") + F.lit(SMOOTHING))).alias("rare_base"),
+                                F.sum(times * counts["weight"]).alias("rare_weight")))
     return looked.drop("words", "times").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(size["tokens"]).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - F.col("n_tokens") * unit).alias("base_score"), "score")
+        (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - F.col("n_tokens") * unit).alias("base_score"),
+        ((F.col("weight") + F.coalesce("rare_weight", F.lit(0.0))) / math.log(10)).alias("score"))

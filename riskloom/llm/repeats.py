@@ -17,7 +17,7 @@ from hashlib import sha256
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from riskloom.llm.texts import slices
 from riskloom.session import materialize
@@ -133,11 +133,11 @@ def first_holders(spans: list[bytes], holders: np.ndarray) -> list[np.ndarray]:
 
 
 def _sort_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Suffix arrays over rows (hash, span, holder) that arrive in order of hash, in blocks of whole hashes."""
+    """Suffix arrays over rows (hash, digest, span, holder) that arrive in order of hash, in blocks of whole hashes."""
     held: list[pd.DataFrame] = []
 
     def finished(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"span": rows["span"], "holders": first_holders(rows["span"].tolist(), rows["holder"].to_numpy())})
+        return pd.DataFrame({"hash": rows["hash"], "digest": rows["digest"], "holders": first_holders(rows["span"].tolist(), rows["holder"].to_numpy())})
 
     for batch in batches:
         held.append(batch)
@@ -152,11 +152,12 @@ def _sort_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _cut(rows: DataFrame) -> DataFrame:
-    """(hash, doc_id, start, span) from documents with their lists of spans."""
+    """(hash, doc_id, start, span, digest) from documents with their lists of spans."""
     body = F.col("text").cast("binary")
     return (rows.select("doc_id", body.alias("body"), F.explode("spans").alias("s"))
             .select("s.hash", "doc_id", "s.start",
-                    F.substring("body", F.col("s.start") + 1, F.col("s.passages") + LENGTH - 1).alias("span")))
+                    F.substring("body", F.col("s.start") + 1, F.col("s.passages") + LENGTH - 1).alias("span"))
+            .withColumn("digest", F.xxhash64("span")))
 
 
 def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -184,15 +185,15 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     spans = texts.mapInPandas(_spans, "hash long, doc_id long, start int, passages int")
-    shared = spans.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    lists = (spans.join(shared.select("hash"), "hash").groupBy("doc_id")
-             .agg(F.collect_list(F.struct("hash", "start", "passages")).alias("spans")))
+    alike = Window.partitionBy("hash")
+    lists = (spans.withColumn("shared", F.min("doc_id").over(alike) < F.max("doc_id").over(alike)).where("shared")
+             .groupBy("doc_id").agg(F.collect_list(F.struct("hash", "start", "passages")).alias("spans")))
     cut = materialize(_cut(texts.join(lists, "doc_id")), "spans")
-    distinct = cut.groupBy("hash", "span").agg(F.min("doc_id").alias("holder"))
+    distinct = cut.groupBy("hash", "digest").agg(F.first("span").alias("span"), F.min("doc_id").alias("holder"))
     holders = (distinct.repartition("hash").sortWithinPartitions("hash")
-               .mapInPandas(_sort_spans, "span binary, holders array<long>"))
+               .mapInPandas(_sort_spans, "hash long, digest long, holders array<long>"))
     starts = F.expr("transform(filter(transform(holders, (h, i) -> struct(h, i)), x -> x.h < doc_id), x -> int(start + x.i))")
-    repeated = (cut.join(holders, "span").select("doc_id", starts.alias("starts")).where(F.size("starts") > 0)
+    repeated = (cut.drop("span").join(holders, ["hash", "digest"]).select("doc_id", starts.alias("starts")).where(F.size("starts") > 0)
                 .groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts")))
     return texts.join(repeated, "doc_id", "left").mapInPandas(
         _without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
