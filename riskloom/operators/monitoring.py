@@ -159,8 +159,8 @@ def alert_digest(alerts: DataFrame, inhibit_keys: Sequence[str] = ("alertname",
     crit = a.where(F.col("severity") == "critical").select(*inhibit_keys, F.col("s").alias("cs"), F.col("e").alias("ce"))
     warn = a.where(F.col("severity") == "warning")
     keys = list(inhibit_keys)
-    cond = [warn[k] == crit[k] for k in keys] + [warn["s"] <= crit["ce"], crit["cs"] <= warn["e"]]
-    warn_kept = warn.join(crit, cond, "left_anti")
+    cond = [F.col(f"w.{k}") == F.col(f"c.{k}") for k in keys] + [F.col("w.s") <= F.col("c.ce"), F.col("c.cs") <= F.col("w.e")]
+    warn_kept = warn.alias("w").join(crit.alias("c"), cond, "left_anti")
     kept = a.where(F.col("severity") != "warning").unionByName(warn_kept)
     # Merge overlapping or touching intervals per alert name (the interval list is small: one row per episode).
     w = Window.partitionBy("alertname").orderBy("s", "e")
@@ -174,10 +174,10 @@ def alert_digest(alerts: DataFrame, inhibit_keys: Sequence[str] = ("alertname",
     notes = periods.select("alertname", "severity", "_period", F.explode(F.sequence(F.lit(0), n)).alias("k"), "ps")
     notes = notes.withColumn("notify_at", F.timestamp_micros(F.unix_micros("ps") + F.col("k").cast("long") * step))
     active = kept.select("alertname", "instance", "s", "e")
-    j = notes.join(active, (notes.alertname == active.alertname) & (active.s <= notes.notify_at)
-                   & (notes.notify_at <= active.e), "inner")
-    return j.groupBy(notes.alertname, notes.severity, notes.notify_at).agg(
-        F.array_sort(F.collect_set(active.instance)).alias("instances")).select(
+    j = notes.alias("n").join(active.alias("a"), (F.col("n.alertname") == F.col("a.alertname"))
+                              & (F.col("a.s") <= F.col("n.notify_at")) & (F.col("n.notify_at") <= F.col("a.e")))
+    return j.groupBy("n.alertname", "n.severity", "n.notify_at").agg(
+        F.array_sort(F.collect_set("a.instance")).alias("instances")).select(
         "alertname", "severity", "notify_at", "instances")
 
 

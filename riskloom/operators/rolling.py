@@ -71,7 +71,7 @@ def rolling_amount_stats(df: DataFrame, order_by: Sequence[str], keep: Sequence[
         res = pdf.loc[own, cols].reset_index(drop=True)
         return pd.concat([res, stats.loc[own].reset_index(drop=True)], axis=1)
 
-    return tagged.select(*cols, "_pos", "_own", "_blk", amount).groupBy(*group_by, "_blk").applyInPandas(
+    return tagged.select(*dict.fromkeys([*cols, "_pos", "_own", "_blk", amount])).groupBy(*group_by, "_blk").applyInPandas(
         per_block, out_schema)
 
 

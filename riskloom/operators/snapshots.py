@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, types as T
 
-from riskloom.sources.files import exists, tree_size_and_mtime
+from riskloom.sources.files import exists, tree_size_and_mtime, write_once
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("event_seq", T.LongType()), T.StructField("kind", T.StringType()),
@@ -66,7 +66,7 @@ class SnapshotStore:
             raise ValueError(f"version {name} exists")
         rid = request_id or uuid.uuid4().hex
         path = f"{self.root}/data/{name}-{rid[:12]}"
-        df.write.parquet(path)
+        write_once(df, path)
         written = self.spark.read.parquet(path)
         self._append({"event_seq": len(events) + 1, "kind": "save", "version": name, "seq": seq,
                       "row_count": written.count(), "metadata": json.dumps(metadata) if metadata is not None else None,

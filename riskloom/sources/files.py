@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -35,3 +35,36 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
         return []
     names = [str(st.getPath().toString()) for st in fs.listStatus(p) if st.isFile()]
     return sorted(n for n in names if n.rsplit("/", 1)[-1].endswith(suffix))
+
+
+def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name pattern to stream a table from.
+
+    A table stored as a folder of part files is streamed from that folder; a single file is picked
+    by name from the folder around it, because a stream can't read the path of a file.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    fs, p = _fs(spark, path)
+    return (path, None) if fs.getFileStatus(p).isDirectory() else (root, f"{name}.parquet")
+
+
+def write_once(rows: DataFrame, path: str) -> None:
+    """Write a batch's folder unless an earlier attempt finished it.
+
+    The rows are computed in either case, because a restarted stream needs that to restore its state.
+    An attempt that was cut off leaves no readable file, so its folder is simply filled.
+    """
+    if exists(rows.sparkSession, f"{path}/_SUCCESS"):
+        rows.write.format("noop").mode("overwrite").save()
+    else:
+        rows.write.mode("append").parquet(path)
+
+
+def batch_folders(spark: SparkSession, path: str) -> list[str]:
+    """The finished folders ``batch=...`` directly under ``path``, in order."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    found = [str(st.getPath().toString()) for st in fs.listStatus(p) if st.isDirectory()
+             and st.getPath().getName().startswith("batch=")]
+    return sorted(f for f in found if exists(spark, f"{f}/_SUCCESS"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.schemas import SCORE_LOG_SCHEMA
-from riskloom.sources.files import exists
+from riskloom.sources.files import batch_folders, write_once
 
 
 def log_stream(spark: SparkSession, folder: str, glob: str | None = None, max_files_per_trigger: int | None = None):
@@ -28,9 +28,7 @@ def start_hourly_counts(log: DataFrame, out_dir: str, checkpoint: str, available
         F.count(F.lit(1)).alias("count"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        target = f"{out_dir}/batch={batch_id:08d}"
-        if not exists(batch.sparkSession, target):
-            batch.write.parquet(target)
+        write_once(batch, f"{out_dir}/batch={batch_id:08d}")
 
     w = counts.writeStream.outputMode("complete").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -39,18 +37,7 @@ def start_hourly_counts(log: DataFrame, out_dir: str, checkpoint: str, available
 
 def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The table written by the newest batch."""
-    fs_dirs = sorted(d for d in _batch_dirs(spark, out_dir))
+    fs_dirs = batch_folders(spark, out_dir)
     if not fs_dirs:
         return spark.createDataFrame([], "hour timestamp, prediction int, count bigint")
     return spark.read.parquet(fs_dirs[-1]).select("hour", "prediction", F.col("count").cast("long"))
-
-
-def _batch_dirs(spark: SparkSession, out_dir: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return [str(st.getPath().toString()) for st in fs.listStatus(p) if st.isDirectory()
-            and st.getPath().getName().startswith("batch=")]
-

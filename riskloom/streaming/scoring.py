@@ -16,7 +16,7 @@ from riskloom.operators import evaluation as E
 from riskloom.operators import training as TR
 from riskloom.operators.features import amount_feature_columns
 from riskloom.schemas import INPUT_COLUMNS
-from riskloom.sources.files import exists
+from riskloom.sources.files import write_once
 from riskloom.sources.messages import validation_columns
 from riskloom.streaming.first_delivery import first_deliveries
 from pyspark.sql import types as T
@@ -61,11 +61,10 @@ def start_scoring(spark: SparkSession, messages: DataFrame, bundle: str, log_dir
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         log_part = f"{log_dir}/batch={batch_id:08d}"
         q_part = f"{quarantine_dir}/batch={batch_id:08d}"
-        s = batch.sparkSession
-        if not exists(s, q_part):
-            batch.where(~F.col("valid")).select("key", "topic", "partition", "offset", "reasons").write.parquet(q_part)
-        if not exists(s, log_part):
-            score_records(batch.where("valid"), model, meta).select(*LOG_COLUMNS).write.parquet(log_part)
+        batch.persist()
+        write_once(batch.where(~F.col("valid")).select("key", "topic", "partition", "offset", "reasons"), q_part)
+        write_once(score_records(batch.where("valid"), model, meta).select(*LOG_COLUMNS), log_part)
+        batch.unpersist()
 
     w = once.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
