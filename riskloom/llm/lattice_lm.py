@@ -13,20 +13,23 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
+from riskloom.llm.texts import code_points
 from riskloom.session import materialize
 
 END = b"\n"
 """The end of a text among the word counts; white space can't be a word."""
 FREQUENT_WORDS = 100_000
 SMOOTHING = 0.1
-PART = 40
+CHARACTERS_AT_ONCE = 1 << 13
+PADDING = 0xFFFFFFFF
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -35,12 +38,26 @@ def split_words(text: str | None) -> list[bytes]:
 
 
 class Lattice:
-    """Pieces with their log-probabilities, and sums over all segmentations of a word."""
+    """Pieces with their log-probabilities, and sums over all segmentations of words, many words at once."""
 
     def __init__(self, weights: dict[str, float], end: float = 0.0):
-        self.weights, self.end = weights, end
-        self.chances = {piece: math.exp(weight) for piece, weight in weights.items()}
-        self.longest = max(len(piece) for piece in weights if not piece.startswith("<0x"))
+        self.end, self.pieces = end, list(weights)
+        self.weights = np.array([*weights.values(), -np.inf])
+        """By place in ``pieces``; the last weight stands for 'no piece'."""
+        self.bytes = [self.pieces.index(f"<0x{b:02X}>") for b in range(256)]
+        lengths = np.array([len(piece) for piece in self.pieces])
+        lengths[self.bytes] = 0
+        self.longest = int(lengths.max())
+        hashes, places = [], []
+        for n in range(1, self.longest + 1):
+            places.append(np.flatnonzero(lengths == n))
+            codes, _ = code_points([self.pieces[k] for k in places[-1]])
+            hashes.append(self._hashes(codes.reshape(-1, n), n)[-1][:, -1])
+        hashes, places = np.concatenate(hashes), np.concatenate(places)
+        order = np.argsort(hashes)
+        self.hashes, self.places = hashes[order], places[order]
+        self.marks = np.zeros(1 << 20, bool)
+        self.marks[hashes >> np.uint64(44)] = True
 
     @classmethod
     def from_vocabulary(cls, path: str) -> Lattice:
@@ -52,57 +69,98 @@ class Lattice:
         return cls({model.id_to_piece(i): -math.log(10 + place) - total for place, i in enumerate(ids)})
 
     @staticmethod
-    def spelled(character: str) -> tuple[str, ...]:
-        """The byte pieces of a character that is no piece itself."""
-        return tuple(f"<0x{b:02X}>" for b in character.encode("utf-8", "surrogatepass"))
-
-    def log_probability(self, word: bytes) -> float:
-        """Natural logarithm of the word's probability over all its segmentations."""
-        text = "▁" + word.decode("utf-8", "surrogatepass")
-        known, longest, forward = self.weights.get, self.longest, [0.0]
-        for end in range(1, len(text) + 1):
-            terms = [forward[start] + weight for start in range(max(0, end - longest), end)
-                     if (weight := known(text[start:end])) is not None]
-            if known(text[end - 1]) is None:
-                terms.append(forward[-1] + sum(self.weights[b] for b in self.spelled(text[end - 1])))
-            forward.append(_log_sum(terms))
-        return forward[-1]
-
-    def expect(self, word: bytes, times: float, expected: dict[str, float]) -> None:
-        """Add how often each piece is expected in ``times`` occurrences of the word.
-
-        Very long words count part by part, which keeps their probabilities within floating-point range.
+    def _hashes(codes: np.ndarray, longest: int) -> list[np.ndarray]:
+        """For each length up to ``longest``, hashes of the strings of that length by their last character."""
+        mixed = (codes.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+        found = [mixed]
+        for n in range(1, longest):
+            longer = np.zeros_like(mixed)
+            longer[:, n:] = found[-1][:, n - 1:-1] * np.uint64(0xD6E8FEB86659FD93) + mixed[:, n:]
+            found.append(longer)
+        return found
+
+    def _arcs(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Piece and weight of every string by its end and start, the last start being one character back.
+
+        Also which characters are no pieces themselves; those are spelled in bytes.  Padding costs nothing.
         """
-        whole = "▁" + word.decode("utf-8", "surrogatepass")
-        for at in range(0, len(whole), PART):
-            text = whole[at:at + PART]
-            known, longest, arcs = self.chances.get, self.longest, []
-            forward, backward = [1.0], [0.0] * len(text) + [1.0]
-            for end in range(1, len(text) + 1):
-                total = 0.0
-                for start in range(max(0, end - longest), end):
-                    if chance := known(piece := text[start:end]):
-                        total += forward[start] * chance
-                        arcs.append((start, end, chance, (piece,)))
-                if known(text[end - 1]) is None:
-                    spelled = self.spelled(text[end - 1])
-                    chance = math.prod(self.chances[b] for b in spelled)
-                    total += forward[end - 1] * chance
-                    arcs.append((end - 1, end, chance, spelled))
-                forward.append(total)
-            scale = times / forward[-1]
-            for start, end, chance, pieces in reversed(arcs):
-                through = chance * backward[end]
-                backward[start] += through
-                for piece in pieces:
-                    expected[piece] = expected.get(piece, 0.0) + scale * forward[start] * through
-
-
-def _log_sum(terms: list[float]) -> float:
-    if len(terms) == 1:
-        return terms[0]
-    most = max(terms)
-    return most + math.log(sum([math.exp(t - most) for t in terms]))
+        width = min(self.longest, codes.shape[1])
+        piece = np.full((*codes.shape, width), len(self.pieces))
+        for n, hashes in enumerate(self._hashes(codes, width), 1):
+            row, last = np.nonzero(self.marks[hashes >> np.uint64(44)])
+            row, last = row[last >= n - 1], last[last >= n - 1]
+            wanted = hashes[row, last]
+            at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+            same = self.hashes[at] == wanted
+            piece[row[same], last[same], width - n] = self.places[at[same]]
+        weight = self.weights[piece]
+        unknown = (piece[:, :, -1] == len(self.pieces)) & (codes != PADDING)
+        characters, which = np.unique(codes[unknown], return_inverse=True)
+        weight[unknown, -1] = np.array([self.weights[self._spelled(c)].sum() for c in characters])[which]
+        weight[codes == PADDING, -1] = 0.0
+        return piece, weight, unknown
+
+    def _spelled(self, code: int) -> list[int]:
+        return [self.bytes[b] for b in chr(code).encode("utf-8", "surrogatepass")]
+
+    @staticmethod
+    def _forward(weight: np.ndarray) -> np.ndarray:
+        """Log-sums over all ways to reach each place, after as many impossible places as a piece is long."""
+        words, length, width = weight.shape
+        reached = np.full((words, width + length), -np.inf)
+        reached[:, width - 1] = 0.0
+        for end in range(length):
+            terms = reached[:, end:end + width] + weight[:, end]
+            most = terms.max(axis=1)
+            reached[:, end + width] = most + np.log(np.exp(terms - most[:, None]).sum(axis=1))
+        return reached
+
+    def log_probabilities(self, words: Sequence[bytes]) -> np.ndarray:
+        """Natural logarithm of each word's probability over all its segmentations."""
+        found = np.zeros(len(words))
+        for part, codes in _batches(words):
+            found[part] = self._forward(self._arcs(codes)[1])[:, -1]
+        return found
+
+    def expected(self, words: Sequence[bytes], times: np.ndarray) -> np.ndarray:
+        """How often each piece is expected where each word occurs ``times`` times."""
+        total = np.zeros(len(self.pieces) + 1)
+        for part, codes in _batches(words):
+            piece, weight, unknown = self._arcs(codes)
+            width, reached = weight.shape[2], self._forward(weight)
+            left = np.full_like(reached, -np.inf)
+            left[:, -1] = 0.0
+            for end in range(codes.shape[1] - 1, -1, -1):
+                onward = weight[:, end] + left[:, end + width, None]
+                weight[:, end] = onward + reached[:, end:end + width]
+                left[:, end:end + width] = np.logaddexp(left[:, end:end + width], onward)
+            share = np.exp(weight - reached[:, -1, None, None]) * times[part][:, None, None]
+            total += np.bincount(piece.ravel(), share.ravel(), len(total))
+            characters, which = np.unique(codes[unknown], return_inverse=True)
+            for code, n in zip(characters, np.bincount(which, share[unknown, -1], len(characters))):
+                np.add.at(total, self._spelled(code), n)
+        return total[:-1]
+
+
+def _batches(words: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of words of like length and their characters, one word a row, padded behind.
+
+    A mark before each word stands for the space that pieces start with.
+    """
+    mark = " ▁".encode()
+    codes = np.frombuffer(b"".join([mark + w for w in words]).decode("utf-8", "surrogatepass")
+                          .encode("utf-32-le", "surrogatepass"), np.uint32)
+    starts = np.flatnonzero(codes == ord(" ")) + 1
+    sizes = np.diff(np.append(starts, len(codes) + 1)) - 1
+    order, at = np.argsort(sizes, kind="stable"), 0
+    while at < len(order):
+        part = order[at:at + max(1, CHARACTERS_AT_ONCE // sizes[order[at]])]
+        part = part[sizes[part] <= 2 * sizes[part[0]]]
+        at += len(part)
+        column = np.arange(sizes[part[-1]])
+        inside = column < sizes[part][:, None]
+        yield part, np.where(inside, codes[np.where(inside, starts[part][:, None] + column, 0)], np.uint32(PADDING))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -123,7 +181,7 @@ def weighed(lattice: Lattice, counts: DataFrame) -> DataFrame:
     """Each counted word with its log-probability under the lattice, found once for the whole corpus."""
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(weight=[lattice.end if w == END else lattice.log_probability(w) for w in map(bytes, batch["word"])])
+            yield batch.assign(weight=np.where(batch["word"] == END, lattice.end, lattice.log_probabilities(batch["word"])))
 
     return counts.mapInPandas(weigh, "word binary, n long, weight double")
 
@@ -131,18 +189,18 @@ def weighed(lattice: Lattice, counts: DataFrame) -> DataFrame:
 def fitted(lattice: Lattice, counts: DataFrame) -> Lattice:
     """The lattice with weights by expected counts over all counted words; the driver gets one row per piece."""
     def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        expected: dict[str, float] = {}
+        expected = np.zeros(len(lattice.pieces))
         for batch in batches:
-            for word, n in zip(batch["word"], batch["n"]):
-                lattice.expect(bytes(word), n, expected)
-        yield pd.DataFrame({"piece": list(expected), "n": list(expected.values())})
+            expected += lattice.expected(batch["word"], batch["n"].to_numpy())
+        seen = np.flatnonzero(expected)
+        yield pd.DataFrame({"piece": seen, "n": expected[seen]})
 
     words = counts.where((F.col("word") != F.lit(END)) & (F.col("n") > 0))
-    found = {r["piece"]: r["n"] for r in words.mapInPandas(expect, "piece string, n double")
+    found = {r["piece"]: r["n"] for r in words.mapInPandas(expect, "piece int, n double")
              .groupBy("piece").agg(F.sum("n").alias("n")).collect()}
     ends = counts.where(F.col("word") == F.lit(END)).agg(F.sum("n")).first()[0] or 0
-    total = math.log(sum(found.values()) + SMOOTHING * (len(lattice.weights) + 1) + ends)
-    return Lattice({piece: math.log(found.get(piece, 0.0) + SMOOTHING) - total for piece in lattice.weights},
+    total = math.log(sum(found.values()) + SMOOTHING * (len(lattice.pieces) + 1) + ends)
+    return Lattice({piece: math.log(found.get(k, 0.0) + SMOOTHING) - total for k, piece in enumerate(lattice.pieces)},
                    math.log(ends + SMOOTHING) - total)
 
 
