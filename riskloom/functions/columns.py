@@ -44,3 +44,14 @@ def clip(c: str | Column, lo: float, hi: float) -> Column:
 def f1_from(precision: Column, recall: Column, eps: float = 0.0) -> Column:
     """Harmonic mean of precision and recall; 0 when both are 0 (and eps is 0)."""
     return F.coalesce(F.try_divide(2 * precision * recall, precision + recall + F.lit(eps)), F.lit(0.0))
+
+
+def utc_day(instant: str | Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_(instant)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour(instant: str | Column) -> Column:
+    """The timestamp at the start of the UTC hour, whatever the session's time zone."""
+    micros = F.unix_micros(col_(instant))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))

@@ -6,6 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from riskloom.functions.columns import utc_day
 from riskloom.operators import drift as D
 from riskloom.operators.features import amount_stats, apply_amount_features, add_time_features
 from riskloom.plans.common import labelled_log, train_and_stream
@@ -171,7 +172,7 @@ def drift_report(spark: SparkSession, root: str) -> DataFrame:
 def daily_drift_scan(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day of the prediction log: PSI and KS of the five key columns against training."""
     ref, _ = train_and_stream(spark, root)
-    log = read_table(spark, root, "score_log").withColumn("day", F.to_date("prediction_time"))
+    log = read_table(spark, root, "score_log").withColumn("day", utc_day("prediction_time"))
     p = D.psi_table(ref, log, KEY_DRIFT_COLUMNS, group_by=["day"])
     k = D.ks_table(ref, log, KEY_DRIFT_COLUMNS, group_by=["day"])
     rows = log.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from riskloom.functions.columns import utc_day
 from riskloom.operators import evaluation as E
 from riskloom.operators.quantiles import exact_quantiles
 from riskloom.plans.common import labelled_log
@@ -161,7 +162,7 @@ DECIDE_PREDICTIONS_SQL = (
 
 def live_model_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day and model version: confusion metrics and AUPRC on late-labelled predictions."""
-    lab = _labelled(spark, root).withColumn("day", F.to_date("prediction_time"))
+    lab = _labelled(spark, root).withColumn("day", utc_day("prediction_time"))
     keys = ["day", "model_version"]
     cm = E.confusion_metrics(lab, group_by=keys)
     ap = E.average_precision(lab, group_by=keys)

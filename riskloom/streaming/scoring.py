@@ -17,7 +17,7 @@ from riskloom.operators import training as TR
 from riskloom.operators.features import amount_feature_columns
 from riskloom.schemas import INPUT_COLUMNS
 from riskloom.sources.files import write_once
-from riskloom.sources.messages import validation_columns
+from riskloom.sources.messages import validated
 from riskloom.streaming.first_delivery import first_deliveries
 from pyspark.sql import types as T
 
@@ -53,9 +53,7 @@ _CHECKED = T.StructType([T.StructField("key", T.StringType()), T.StructField("to
 def start_scoring(spark: SparkSession, messages: DataFrame, bundle: str, log_dir: str, quarantine_dir: str,
                   checkpoint: str, available_now: bool = True) -> StreamingQuery:
     model, meta = TR.load_bundle(spark, bundle)
-    valid, reasons, nums = validation_columns(F.col("value"))
-    checked = messages.select("key", "topic", "partition", "offset", valid.alias("valid"),
-                              reasons.alias("reasons"), *nums)
+    checked = validated(messages).select("key", "topic", "partition", "offset", "valid", "reasons", *INPUT_COLUMNS)
     once = first_deliveries(checked, _CHECKED)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:

@@ -9,9 +9,10 @@ import pytest
 
 from riskloom.plans import label_jobs, stream_inputs
 from riskloom.schemas import INPUT_COLUMNS
+from riskloom.sources.messages import decode_messages as decode, validate_messages as validate
 from tests.conftest import frames_equal, spark_pdf
 
-NUM = re.compile(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
+NUM = re.compile(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\Z")
 
 
 class _Str(str):
@@ -107,3 +108,13 @@ def test_label_join_matches_brute_force(spark, request, which):
                         for r in dec.itertuples(index=False)],
                        columns=["topic", "partition", "offset", "Time", "Amount", "Class"])
     frames_equal(spark_pdf(label_jobs.label_join(spark, root)), exp, ["topic", "partition", "offset"])
+
+
+def test_only_one_whole_object_is_read(spark):
+    """Deliberately damaged values, made up for the test."""
+    good = json.dumps({c: 1.5 for c in INPUT_COLUMNS})
+    values = [good, good + " xyz", good + good, good + "," + good, good.replace("1.5", '"1.5\\n"'), "[]", None, f" {good}\n"]
+    rows = spark.createDataFrame([("k", v, "t", 0, i, None) for i, v in enumerate(values)],
+                                 "key string, value string, topic string, partition int, offset long, timestamp timestamp")
+    assert [r.valid for r in validate(rows).orderBy("offset").collect()] == [True, *[False] * 6, True]
+    assert [r.V1 for r in decode(rows).orderBy("offset").collect()] == [1.5, *[None] * 6, 1.5]
