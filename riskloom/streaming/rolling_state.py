@@ -12,12 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riskloom.operators.rolling import WARMUP, WINDOW, rolling_frame
-from riskloom.schemas import INPUT_COLUMNS
-from riskloom.sources.messages import validation_columns
+from riskloom.sources.messages import validated
 from riskloom.streaming.first_delivery import merge_intervals, seen_mask
 
 OUT_SCHEMA = "topic string, partition int, offset bigint, roll_mean double, roll_median double, roll_p95 double"
@@ -25,10 +24,7 @@ STATE_SCHEMA = "tail array<double>, seen bigint, starts array<bigint>, ends arra
 
 
 def rolling_by_partition(messages: DataFrame, window: int = WINDOW, warmup: int = WARMUP) -> DataFrame:
-    valid, _, nums = validation_columns(F.col("value"))
-    amount = nums[INPUT_COLUMNS.index("Amount")]
-    checked = messages.select("topic", "partition", "offset", valid.alias("valid"), amount.alias("Amount")).where(
-        "valid").drop("valid")
+    checked = validated(messages).select("topic", "partition", "offset", "valid", "Amount")
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
@@ -40,8 +36,13 @@ def rolling_by_partition(messages: DataFrame, window: int = WINDOW, warmup: int
             starts = ends = np.array([], dtype="int64")
         pdf = pd.concat(list(batches), ignore_index=True).sort_values("offset", kind="stable").drop_duplicates("offset")
         offs = pdf["offset"].to_numpy(dtype="int64")
-        pdf = pdf[~seen_mask(starts, ends, offs)]
-        n = len(pdf)
+        fresh = pdf[~seen_mask(starts, ends, offs)]
+        if not len(fresh):
+            return
+        # Invalid records get no statistics, but their offsets close the gaps between the seen intervals.
+        starts, ends = merge_intervals(starts, ends, fresh["offset"].to_numpy(dtype="int64"))
+        pdf = fresh[fresh["valid"]]
+        n, out = len(pdf), None
         if n:
             amounts = np.concatenate([tail, pdf["Amount"].to_numpy(dtype="float64")])
             positions = np.arange(seen - len(tail), seen + n)
@@ -49,8 +50,8 @@ def rolling_by_partition(messages: DataFrame, window: int = WINDOW, warmup: int
             out = pd.concat([pdf[["topic", "partition", "offset"]].reset_index(drop=True), stats], axis=1)
             tail = amounts[-(window - 1):] if window > 1 else amounts[:0]
             seen += n
-            starts, ends = merge_intervals(starts, ends, pdf["offset"].to_numpy(dtype="int64"))
-            state.update((tail.tolist(), int(seen), starts.tolist(), ends.tolist()))
+        state.update((tail.tolist(), int(seen), starts.tolist(), ends.tolist()))
+        if out is not None:
             yield out
 
     return checked.groupBy("topic", "partition").applyInPandasWithState(
