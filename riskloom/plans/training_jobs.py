@@ -54,7 +54,7 @@ def train_and_evaluate(spark: SparkSession, clean: DataFrame, use_smote: bool =
     neg = tn - tp_
     synthetic = 0
     if use_smote:
-        syn = oversample(train)
+        syn = oversample(train, need=neg - tp_)
         synthetic = syn.count()
         train = train.select("txn_id", "Class", *FEATURE_COLUMNS).unionByName(
             syn.select(F.col("synthetic_id").alias("txn_id"), "Class", *FEATURE_COLUMNS))
