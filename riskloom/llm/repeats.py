@@ -12,11 +12,12 @@ all others follow from them in one scan over the buckets of first bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, Window, functions as F
 
 from riskloom.llm.texts import slices
@@ -26,6 +27,8 @@ LENGTH = 50
 GRAM = 16
 SPANS_BYTES = 1 << 20
 """Spans are sorted in blocks of about this size; those of one hash stay together."""
+REMEMBERED = 400_000
+"""A task remembers about so many spans that it has sent, to send repeats once."""
 APART = 0xFF
 """Ends a span in a suffix array; UTF-8 text never holds this byte."""
 _BYTE = np.random.default_rng(3).integers(0, 1 << 63, 256, np.uint64)
@@ -46,29 +49,73 @@ def passage_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Runs of passages with one hash: (hash, doc_id, start, passages), places in bytes."""
+def _spans(texts: list[str]) -> Iterator[tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of passages with one hash, as (all bytes, hash, text, place in all bytes, passages); none for short texts."""
+    parts = [t.encode("utf-8", "surrogatepass") for t in texts]
+    sizes = np.array([len(p) for p in parts])
+    if sizes.sum() < LENGTH:
+        return
+    data = b"".join(parts)
+    hashes = passage_hashes(np.frombuffer(data, np.uint8)).view(np.int64)
+    owner = np.repeat(np.arange(len(parts)), sizes)
+    starts = np.flatnonzero(owner[:len(hashes)] == owner[LENGTH - 1:])
+    if len(starts):
+        new = np.ones(len(starts), bool)
+        new[1:] = (hashes[starts[1:]] != hashes[starts[:-1]]) | (owner[starts[1:]] != owner[starts[:-1]])
+        first = np.flatnonzero(new)
+        at = starts[first]
+        yield data, hashes[at], owner[at], at, np.diff(np.append(first, len(starts)))
+
+
+def _digests(spans: Iterable[bytes]) -> np.ndarray:
+    return np.array([xxhash.xxh64_intdigest(s) for s in spans], np.uint64).view(np.int64)
+
+
+def _hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(hash, version) for every span, the version being a hash of its whole text."""
+    for batch in batches:
+        done = 0
+        for texts in slices(batch["text"]):
+            versions, done = batch["version"].to_numpy()[done:done + len(texts)], done + len(texts)
+            for _, hashes, owner, _, _ in _spans(texts):
+                yield pd.DataFrame({"hash": hashes, "version": versions[owner]})
+
+
+def _shared_spans(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
+    """Rows (hash, digest, doc_id, start) and texts of the spans whose hash is on their document's list."""
     for batch in batches:
+        batch = batch[batch["shared"].notna()]
         done = 0
         for texts in slices(batch["text"]):
-            parts = [t.encode("utf-8", "surrogatepass") for t in texts]
-            ids, done = batch["doc_id"].to_numpy()[done:done + len(texts)], done + len(texts)
-            sizes = np.array([len(p) for p in parts])
-            if sizes.sum() < LENGTH:
-                continue
-            hashes = passage_hashes(np.frombuffer(b"".join(parts), np.uint8))
-            owner = np.repeat(np.arange(len(parts)), sizes)
-            inside = owner[:len(hashes)] == owner[LENGTH - 1:]
-            starts = np.flatnonzero(inside)
-            if not len(starts):
-                continue
-            new = np.ones(len(starts), bool)
-            new[1:] = (hashes[starts[1:]] != hashes[starts[:-1]]) | (owner[starts[1:]] != owner[starts[:-1]])
-            first = np.flatnonzero(new)
-            at = starts[first]
-            yield pd.DataFrame({"hash": hashes[at].view(np.int64), "doc_id": ids[owner[at]],
-                                "start": at - (np.cumsum(sizes) - sizes)[owner[at]],
-                                "passages": np.diff(np.append(first, len(starts)))})
+            part, done = batch.iloc[done:done + len(texts)], done + len(texts)
+            begins = np.cumsum([0] + [len(t.encode("utf-8", "surrogatepass")) for t in texts])
+            shared = np.unique(np.concatenate(part["shared"].tolist()))
+            for data, hashes, owner, at, passages in _spans(texts):
+                found = np.isin(hashes, shared)
+                owner, at = owner[found], at[found]
+                spans = [data[a:b] for a, b in zip(at.tolist(), (at + passages[found] + LENGTH - 1).tolist())]
+                yield pd.DataFrame({"hash": hashes[found], "digest": _digests(spans), "doc_id": part["doc_id"].to_numpy()[owner],
+                                    "start": at - begins[owner]}), spans
+
+
+def _places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows, _ in _shared_spans(batches):
+        yield rows
+
+
+def _distinct_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(hash, holder, span): repeats go on only where their document's id is smaller than those before."""
+    least: dict[int, int] = {}
+    for rows, spans in _shared_spans(batches):
+        chosen = []
+        for k, (digest, holder) in enumerate(zip(rows["digest"].tolist(), rows["doc_id"].tolist())):
+            if holder < least.get(digest, holder + 1):
+                least[digest] = holder
+                chosen.append(k)
+        if len(least) > REMEMBERED:
+            least.clear()
+        yield (rows.iloc[chosen][["hash", "doc_id"]].rename(columns={"doc_id": "holder"})
+               .assign(span=[spans[k] for k in chosen]))
 
 
 def suffix_array(data: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -110,16 +157,20 @@ def suffix_array(data: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.concatenate(ordered)
 
 
-def first_holders(spans: list[bytes], holders: np.ndarray) -> list[np.ndarray]:
-    """For every passage of every span, the smallest id of a holder of a span with that passage."""
+def first_holders(spans: list[bytes], holders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For every passage of every span, the smallest id of a holder of a span with that passage.
+
+    Passages in a row with one such holder are put together: (span, first passage, end, holder).
+    """
     sizes = np.array([len(s) + 1 for s in spans])
     data = np.frombuffer(b"".join(s + bytes([APART]) for s in spans), np.uint8)
     padded = np.append(data, np.full(64, APART, np.uint8)).astype(np.uint64)
     words = sum(padded[k:len(data) + 56 + k] << np.uint64(56 - 8 * k) for k in range(8))
     order = suffix_array(data, words)
     span = np.repeat(np.arange(len(spans)), sizes)
-    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(data)) - 1
-    order = order[left[order] >= LENGTH]
+    ends = np.cumsum(sizes)
+    inside = ends[span] - np.arange(len(data)) - 1 >= LENGTH
+    order = order[inside[order]]
     differs = np.zeros(len(order), bool)
     differs[0] = True
     for k in (*range(0, LENGTH - 8, 8), LENGTH - 8):
@@ -128,16 +179,23 @@ def first_holders(spans: list[bytes], holders: np.ndarray) -> list[np.ndarray]:
     least = np.minimum.reduceat(holders[span[order]], groups)
     found = np.zeros(len(data), holders.dtype)
     found[order] = np.repeat(least, np.diff(np.append(groups, len(order))))
-    ends = np.cumsum(sizes)
-    return [found[end - size:end - LENGTH] for end, size in zip(ends, sizes)]
+    places = np.flatnonzero(inside)
+    new = np.ones(len(places), bool)
+    new[1:] = (span[places[1:]] != span[places[:-1]]) | (found[places[1:]] != found[places[:-1]])
+    first = np.flatnonzero(new)
+    at = places[first]
+    start = at - (ends - sizes)[span[at]]
+    return span[at], start, start + np.diff(np.append(first, len(places))), found[at]
 
 
 def _sort_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Suffix arrays over rows (hash, digest, span, holder) that arrive in order of hash, in blocks of whole hashes."""
+    """Suffix arrays over rows (hash, holder, span) that arrive in order of hash, in blocks of whole hashes."""
     held: list[pd.DataFrame] = []
 
     def finished(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"hash": rows["hash"], "digest": rows["digest"], "holders": first_holders(rows["span"].tolist(), rows["holder"].to_numpy())})
+        rows = rows.assign(digest=_digests(rows["span"])).sort_values("holder").drop_duplicates(["hash", "digest"])
+        span, first, end, holder = first_holders(rows["span"].tolist(), rows["holder"].to_numpy())
+        return rows[["hash", "digest"]].iloc[span].assign(first=first, end=end, holder=holder)
 
     for batch in batches:
         held.append(batch)
@@ -151,24 +209,16 @@ def _sort_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield finished(pd.concat(held, ignore_index=True))
 
 
-def _cut(rows: DataFrame) -> DataFrame:
-    """(hash, doc_id, start, span, digest) from documents with their lists of spans."""
-    body = F.col("text").cast("binary")
-    return (rows.select("doc_id", body.alias("body"), F.explode("spans").alias("s"))
-            .select("s.hash", "doc_id", "s.start",
-                    F.substring("body", F.col("s.start") + 1, F.col("s.passages") + LENGTH - 1).alias("span"))
-            .withColumn("digest", F.xxhash64("span")))
-
-
 def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Cut the listed passages, given as first passage and end by turns, out of every text."""
     for batch in batches:
         out = []
-        for key, text, starts in zip(batch["doc_id"], batch["text"], batch["starts"]):
-            data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
-            cover = np.zeros(len(data) + 1, np.int32)
-            if starts is not None and len(starts):
-                cover += np.bincount(starts, minlength=len(cover)).astype(np.int32)
-                cover -= np.bincount(np.asarray(starts) + LENGTH, minlength=len(cover)).astype(np.int32)
+        for key, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"]):
+            data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+            cover = np.zeros(len(data) + 1, np.int64)
+            if runs is not None:
+                cover += np.bincount(runs[::2], minlength=len(cover))
+                cover -= np.bincount(runs[1::2] + LENGTH - 1, minlength=len(cover))
             removed = np.cumsum(cover)[:-1] > 0
             spans = int(removed[:1].sum() + (removed[1:] & ~removed[:-1]).sum())
             kept = data[~removed].tobytes()
@@ -182,18 +232,30 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     Ids are unique integers.  Returns (doc_id, n_bytes, n_removed, n_spans, kept, kept_sha256), one row
     for each document; ``kept`` holds the remaining bytes and ``n_spans`` counts the removed runs.
     Passages are judged on the input and never cross documents.  NULL counts as the empty text.
+
+    Copies of a whole text wait until the end: only the first one is searched, and all passages of the
+    others go.  Of all spans only hashes are shuffled; texts of spans follow where different texts share a
+    hash.  All joins take the texts by id in the same way, so Spark deals them out once.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-    spans = texts.mapInPandas(_spans, "hash long, doc_id long, start int, passages int")
+    version = F.xxhash64("text").alias("version")
+    sizes = materialize(texts.select("doc_id", version, F.sha2("text", 256).alias("sha256"), F.octet_length("text").alias("size"))
+                        .where(F.col("size") >= LENGTH), "versions")
+    originals = sizes.groupBy("version", "sha256").agg(F.min("doc_id").alias("doc_id"))
     alike = Window.partitionBy("hash")
-    lists = (spans.withColumn("shared", F.min("doc_id").over(alike) < F.max("doc_id").over(alike)).where("shared")
-             .groupBy("doc_id").agg(F.collect_list(F.struct("hash", "start", "passages")).alias("spans")))
-    cut = materialize(_cut(texts.join(lists, "doc_id")), "spans")
-    distinct = cut.groupBy("hash", "digest").agg(F.first("span").alias("span"), F.min("doc_id").alias("holder"))
-    holders = (distinct.repartition("hash").sortWithinPartitions("hash")
-               .mapInPandas(_sort_spans, "hash long, digest long, holders array<long>"))
-    starts = F.expr("transform(filter(transform(holders, (h, i) -> struct(h, i)), x -> x.h < doc_id), x -> int(start + x.i))")
-    repeated = (cut.drop("span").join(holders, ["hash", "digest"]).select("doc_id", starts.alias("starts")).where(F.size("starts") > 0)
-                .groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts")))
-    return texts.join(repeated, "doc_id", "left").mapInPandas(
+    shared = (texts.select("text", version).mapInPandas(_hashes, "hash long, version long")
+              .withColumn("common", F.min("version").over(alike) < F.max("version").over(alike)).where("common")
+              .groupBy("version").agg(F.collect_set("hash").alias("shared")))
+    lists = materialize(originals.join(shared, "version").select("doc_id", "shared"), "shared-hashes")
+    copies = (sizes.join(originals.select("doc_id"), "doc_id", "left_anti")
+              .select("doc_id", F.array(F.lit(0), F.col("size") - (LENGTH - 1)).alias("runs")))
+    listed = texts.join(lists, "doc_id", "left")
+    places = listed.mapInPandas(_places, "hash long, digest long, doc_id long, start int")
+    holders = (listed.mapInPandas(_distinct_spans, "hash long, holder long, span binary")
+               .repartition("hash").sortWithinPartitions("hash")
+               .mapInPandas(_sort_spans, "hash long, digest long, first int, end int, holder long"))
+    runs = (places.join(holders, ["hash", "digest"]).where("holder < doc_id")
+            .groupBy("doc_id").agg(F.flatten(F.collect_list(F.array(F.expr("start + first"), F.expr("start + end")))).alias("runs"))
+            .unionByName(copies))
+    return texts.join(runs, "doc_id", "left").mapInPandas(
         _without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
