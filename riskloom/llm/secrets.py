@@ -78,7 +78,7 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", repository
     Returns for every document: ``doc_id``; ``n_assign``, ``n_access``, ``n_hex``; ``base_spans`` and
     ``spans``, lists of kind:start:end by start, the second with the mixed runs that stay with few
     owners; ``n_live`` and ``n_copied``, how many spans hold owner-specific and widely copied values;
-    and ``copied``, the digests of the latter.  A NULL text counts as empty.  Repeated rows give
+    and ``copied``, the digests of all widely copied values, those of mixed runs included.  A NULL text counts as empty.  Repeated rows give
     repeated results, and a NULL owner or repository counts as one.
     """
     body = F.coalesce(F.col(text), F.lit(""))
@@ -90,10 +90,11 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", repository
     each = rows.where(F.size("found") > 0).select("doc_id", "version", "repository", "owner", F.explode("found").alias("s"))
     held = ownership(each.select(F.col("s.value").alias("value"), "repository", "owner"), "value", "repository", "owner")
     copied = (F.col("owners") > MOST_OWNERS) & (F.col("repositories") > MOST_REPOSITORIES)
+    listed = (F.col("s.kind") < len(KINDS)) | ~copied
     judged = (each.withColumn("value", F.col("s.value")).join(held, "value")
-              .where((F.col("s.kind") < len(KINDS)) | ~copied)
               .groupBy("doc_id", "version").agg(
-                  F.sort_array(F.collect_set(F.struct("s.start", "s.kind", "s.end", copied.alias("copied")))).alias("spans"),
+                  F.sort_array(F.collect_set(F.when(listed, F.struct("s.start", "s.kind", "s.end", copied.alias("copied"))))
+                               ).alias("spans"),
                   F.collect_set(F.when(copied, F.col("value"))).alias("copied")))
     base = F.filter("found", lambda s: s["kind"] < len(KINDS))
     r, j = rows.alias("r"), judged.alias("j")
@@ -110,7 +111,7 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", repository
 def redact(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", repository: str = "doc_id",
            owner: str = "source", mask: str = "[secret]") -> DataFrame:
     """The same rows and columns, with ``mask`` in place of every secret except widely copied examples."""
-    copied = (scan(docs, doc_id, text, repository, owner).where("n_copied > 0")
+    copied = (scan(docs, doc_id, text, repository, owner).where(F.size("copied") > 0)
               .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("copied"))).alias("copied")))
 
     d, c = docs.alias("d"), copied.alias("c")
