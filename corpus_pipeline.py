@@ -24,15 +24,26 @@ def keep_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, words_per_shingle=3, radius=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of each group of near-duplicates: the one with the smallest id.
+
+    NULL ids come after all others, and one of several rows with the same id stays.  Rows get a
+    written number, so that they stay apart whatever their ids are.
+    """
+    rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-rows")
+    keyed = rows.withColumn("__key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("__row").alias("row")))
+    groups = simhash.near_duplicates(keyed, doc_id="__key", words_per_shingle=3, radius=3)
+    first = groups.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias("__row"))
+    return rows.join(first, "__row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark."""
-    leaks = decontaminate.contaminated(docs, read_table(spark, root, "benchmark"))
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that contain an item of the benchmark.
+
+    They are known by a digest of their text, as ids can be NULL or repeated.
+    """
+    keyed = docs.withColumn("__digest", F.sha2("text", 256))
+    leaks = decontaminate.contaminated(keyed, read_table(spark, root, "benchmark"), doc_id="__digest")
+    return keyed.join(leaks.select(F.col("doc_id").alias("__digest")), "__digest", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
