@@ -4,7 +4,8 @@ An item is contained in a document when at least ``CONTAINED`` of its five-word
 MinHash cannot see a short item in a long document, because their likeness is tiny.  So items
 are partitioned by size, and for each partition documents are searched through overlapping windows
 not much longer than its items, where a contained item always has a likeness that MinHash finds.
-Every candidate is then verified by its exact shingles in the whole document.
+Items of only a few shingles are looked up by the shingles themselves.  Every candidate is then
+verified by its exact shingles in the whole document.
 
 The benchmark is the query side.  It is cut into blocks of bounded size, each of which goes to all
 tasks and meets every document; documents are never shuffled.
@@ -13,6 +14,7 @@ tasks and meets every document; documents are never shuffled.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,21 +28,38 @@ WORDS = 5
 CONTAINED = 0.8
 HASHES = 32
 """At a containment of 0.8 an item fails to share any of so many minima with its window about once in 10,000 times."""
-LEAST_SIZE = 8
+FEW = 8
+"""Items of fewer different shingles are looked up exactly; at most one of these may be missing from a document."""
 BLOCK_CHARS = 16_000_000
 LOW_BITS, NOTHING = np.uint64(0xFFFF), np.uint64((1 << 64) - 1)
 
 _SPACES = bytes(b if b >= 0x80 or chr(b).isalnum() or chr(b) == "_" else 0x20 for b in range(256))
+_UNSPACED = re.compile(
+    "[\u3000-\u3004\u3008-\u3020\u3030\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]"
+    "|([\u0e00-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u3005-\u3007\u3041-\u30ff\u31f0-\u31ff\u3400-\u4dbf"
+    "\u4e00-\u9fff\uaa60-\uaa7f\uf900-\ufaff\uff66-\uff9f\U00020000-\U000323af])")
+"""East Asian punctuation, or a character of a script without spaces: Thai to Burmese, Khmer, Tai, kana and Han."""
+_LEADS = bytes([0xE0, 0xE1, *range(0xE3, 0xEB), 0xEF, 0xF0])
+"""One of these bytes begins each of those characters in UTF-8; most texts hold none."""
 _odd = lambda n, seed: np.random.default_rng(seed).integers(0, 1 << 63, n, np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACE, _MINIMUM = _odd(WORDS, 1), _odd(HASHES, 2)
 
 
+def _words(text: str) -> list[bytes]:
+    """The words of a text in lower case; in scripts without spaces, each character is one."""
+    text = text.lower()
+    data = text.encode("utf-8", "surrogatepass")
+    if len(data.translate(None, _LEADS)) < len(data):
+        data = _UNSPACED.sub(r" \1 ", text).encode("utf-8", "surrogatepass")
+    return data.translate(_SPACES).split()
+
+
 def _shingles(texts: list[str], words: BoundedCache) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the shingles of all texts in order, and where those of each text begin (with the end)."""
     counts = []
     parts = []
     for text in texts:
-        found = text.lower().encode("utf-8", "surrogatepass").translate(_SPACES).split()
+        found = _words(text)
         counts.append(max(0, len(found) - WORDS + 1))
         if counts[-1]:
             ids = np.fromiter(map(words.__getitem__, found), np.int64, len(found)).view(np.uint64)
@@ -69,9 +88,16 @@ class ItemIndex:
         hashes, bounds = _shingles(texts, _word_hashes())
         self.shingles = [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
         by_size: dict[int, list[int]] = {}
+        few: list[tuple[int, int]] = []
         for item, length in enumerate(np.diff(bounds)):
-            if length:
-                by_size.setdefault(max(LEAST_SIZE, 1 << math.ceil(math.log2(length))), []).append(item)
+            if len(self.shingles[item]) >= FEW:
+                by_size.setdefault(1 << math.ceil(math.log2(length)), []).append(item)
+            else:
+                few += [(shingle, item) for shingle in self.shingles[item][:2].tolist()]
+        few.sort()
+        self.few = np.array([f[0] for f in few], np.uint64), np.array([f[1] for f in few], np.int64)
+        self.likely_few = np.zeros(1 << 16, bool)
+        self.likely_few[self.few[0] & LOW_BITS] = True
         self.classes = {}
         for size, items in sorted(by_size.items()):
             minima = np.array([[(self.shingles[i] * m).min() for i in items] for m in _MINIMUM])
@@ -81,9 +107,19 @@ class ItemIndex:
                 likely[k, minima[k] & LOW_BITS] = True
             self.classes[size] = np.take_along_axis(minima, order, 1), np.array(items)[order], likely
 
+    def short_candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int]]:
+        """(text, item) wherever a text has one of the first two shingles of a short item."""
+        shingles, items = self.few
+        if not len(shingles):
+            return set()
+        hits = np.flatnonzero(self.likely_few[hashes & LOW_BITS])
+        first, last = (np.searchsorted(shingles, hashes[hits], side) for side in ("left", "right"))
+        text = np.searchsorted(bounds, hits, "right") - 1
+        return {(int(text[h]), int(item)) for h in np.flatnonzero(first < last) for item in items[first[h]:last[h]]}
+
     def candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int]]:
-        """(text, item) wherever a window of the text and an item of its size class share a minimum."""
-        found: set[tuple[int, int]] = set()
+        """Short candidates, and (text, item) wherever a window of the text and an item of its size class share a minimum."""
+        found = self.short_candidates(hashes, bounds)
         if not len(hashes):
             return found
         blocks = {size: _block_starts(bounds, size // 2) for size in self.classes}
@@ -119,7 +155,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
                  item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """(doc_id, item_id, containment) for each benchmark item found in a document.
 
-    Words are in lower case and end at white space and ASCII punctuation.  Texts and items of fewer than
+    Words are in lower case and end at white space and ASCII punctuation; in scripts without spaces,
+    such as Chinese, Japanese and Thai, each character counts as a word.  Texts and items of fewer than
     five words, empty or NULL ones included, are in no result.  Repeated documents and items each
     give their own rows.
     """
