@@ -6,6 +6,10 @@ under the smallest hash of the 16-byte strings in it: equal passages share it, a
 passages mostly do, so they travel as one span.  Only spans whose hash occurs in several documents
 go further.  Their distinct texts are put into suffix arrays, where equal passages are adjacent.
 
+A phrase that many documents hold, each with other text around it, would bring a span of each into
+one place.  A sample of the documents finds such hashes, and their passages are filed one by one under
+a digest of their own bytes: equal ones still meet, and the others spread over all tasks.
+
 The suffix array is built in two stages: suffixes smaller than their successor are sorted directly;
 all others follow from them in one scan over the buckets of first bytes.
 """
@@ -29,6 +33,10 @@ SPANS_BYTES = 1 << 20
 """Spans are sorted in blocks of about this size; those of one hash stay together."""
 REMEMBERED = 400_000
 """A task remembers about so many spans that it has sent, to send repeats once."""
+FULL = 4096
+"""Hashes with about so many different spans are divided into single passages."""
+SAMPLED = 16
+"""One in so many texts is searched for hashes that many documents hold."""
 APART = 0xFF
 """Ends a span in a suffix array; UTF-8 text never holds this byte."""
 _BYTE = np.random.default_rng(3).integers(0, 1 << 63, 256, np.uint64)
@@ -81,20 +89,41 @@ def _hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame({"hash": hashes, "version": versions[owner]})
 
 
+def _span_digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(hash, digest) for every span."""
+    for batch in batches:
+        for texts in slices(batch["text"]):
+            for data, hashes, _, at, passages in _spans(texts):
+                ends = at + passages + LENGTH - 1
+                yield pd.DataFrame({"hash": hashes, "digest": _digests(data[a:b] for a, b in zip(at.tolist(), ends.tolist()))})
+
+
 def _shared_spans(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
-    """Rows (hash, digest, doc_id, start) and texts of the spans whose hash is on their document's list."""
+    """Rows (hash, digest, doc_id, start) and texts of the spans whose hash is on their document's list.
+
+    Spans of full hashes are divided into passages.  A digest of 16 bytes stands in for the text of
+    each, and half of it for the hash.
+    """
     for batch in batches:
         batch = batch[batch["shared"].notna()]
         done = 0
         for texts in slices(batch["text"]):
             part, done = batch.iloc[done:done + len(texts)], done + len(texts)
             begins = np.cumsum([0] + [len(t.encode("utf-8", "surrogatepass")) for t in texts])
-            shared = np.unique(np.concatenate(part["shared"].tolist()))
+            shared, full = (np.unique(np.concatenate(part[name].tolist())) for name in ("shared", "full"))
             for data, hashes, owner, at, passages in _spans(texts):
                 found = np.isin(hashes, shared)
-                owner, at = owner[found], at[found]
-                spans = [data[a:b] for a, b in zip(at.tolist(), (at + passages[found] + LENGTH - 1).tolist())]
-                yield pd.DataFrame({"hash": hashes[found], "digest": _digests(spans), "doc_id": part["doc_id"].to_numpy()[owner],
+                hashes, owner, at, passages = hashes[found], owner[found], at[found], passages[found]
+                divided = np.isin(hashes, full)
+                times = np.where(divided, passages, 1)
+                row = np.repeat(np.arange(len(at)), times)
+                at = at[row] + np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
+                hashes, owner, divided = hashes[row], owner[row], divided[row]
+                ends = at + np.where(divided, 1, passages[row]) + LENGTH - 1
+                spans = [xxhash.xxh3_128_digest(data[a:b]) if alone else data[a:b]
+                         for a, b, alone in zip(at.tolist(), ends.tolist(), divided.tolist())]
+                hashes[divided] = np.frombuffer(b"".join(s for s in spans if len(s) < LENGTH), np.int64)[::2]
+                yield pd.DataFrame({"hash": hashes, "digest": _digests(spans), "doc_id": part["doc_id"].to_numpy()[owner],
                                     "start": at - begins[owner]}), spans
 
 
@@ -194,8 +223,13 @@ def _sort_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     def finished(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.assign(digest=_digests(rows["span"])).sort_values("holder").drop_duplicates(["hash", "digest"])
+        alone = rows["span"].str.len() < LENGTH
+        single = rows.loc[alone, ["hash", "digest", "holder"]].assign(first=0, end=1)[["hash", "digest", "first", "end", "holder"]]
+        rows = rows[~alone]
+        if rows.empty:
+            return single
         span, first, end, holder = first_holders(rows["span"].tolist(), rows["holder"].to_numpy())
-        return rows[["hash", "digest"]].iloc[span].assign(first=first, end=end, holder=holder)
+        return pd.concat([single, rows[["hash", "digest"]].iloc[span].assign(first=first, end=end, holder=holder)])
 
     for batch in batches:
         held.append(batch)
@@ -226,6 +260,42 @@ def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
 
+def common_hashes(texts: DataFrame) -> DataFrame:
+    """(hash, full) for hashes that very many documents hold; ``full`` ones have many different spans.
+
+    Judged by a sample of the texts, as this only decides how the work is dealt out.
+    """
+    return (texts.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0).select("text")
+            .mapInPandas(_span_digests, "hash long, digest long")
+            .groupBy("hash", "digest").agg(F.count("*").alias("n"))
+            .groupBy("hash").agg(F.sum("n").alias("n"), (F.count("*") >= FULL // SAMPLED).alias("full"))
+            .where(F.col("n") >= FULL // SAMPLED).select("hash", "full"))
+
+
+def shared_hashes(texts: DataFrame) -> DataFrame:
+    """(version, shared, full): for each text, its hashes that other texts hold too, and the full ones of these.
+
+    Hashes meet in one place to be compared, except common ones, which need no comparison and are
+    dealt out by version.
+    """
+    common = materialize(common_hashes(texts), "common-hashes")
+    spans = (texts.select("text", F.xxhash64("text").alias("version")).mapInPandas(_hashes, "hash long, version long")
+             .join(common, "hash", "left"))
+    known = F.col("full").isNotNull()
+    dealt = spans.select(F.when(known, F.col("version")).otherwise(F.col("hash")).alias("place"),
+                         F.when(known, F.col("hash")).otherwise(F.col("version")).alias("other"), "full")
+    alike = Window.partitionBy("place")
+    return (dealt.withColumn("several", F.min("other").over(alike) < F.max("other").over(alike)).where(known | F.col("several"))
+            .select(F.when(known, F.col("other")).otherwise(F.col("place")).alias("hash"),
+                    F.when(known, F.col("place")).otherwise(F.col("other")).alias("version"), "full")
+            .groupBy("version").agg(F.collect_set("hash").alias("shared"), F.collect_set(F.when(F.col("full"), F.col("hash"))).alias("full")))
+
+
+def distinct_spans(listed: DataFrame) -> DataFrame:
+    """(hash, holder, span) for the different spans of texts with their lists of hashes."""
+    return listed.mapInPandas(_distinct_spans, "hash long, holder long, span binary")
+
+
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Remove every byte of a passage that also starts in a document with a smaller id.
 
@@ -242,16 +312,12 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     sizes = materialize(texts.select("doc_id", version, F.sha2("text", 256).alias("sha256"), F.octet_length("text").alias("size"))
                         .where(F.col("size") >= LENGTH), "versions")
     originals = sizes.groupBy("version", "sha256").agg(F.min("doc_id").alias("doc_id"))
-    alike = Window.partitionBy("hash")
-    shared = (texts.select("text", version).mapInPandas(_hashes, "hash long, version long")
-              .withColumn("common", F.min("version").over(alike) < F.max("version").over(alike)).where("common")
-              .groupBy("version").agg(F.collect_set("hash").alias("shared")))
-    lists = materialize(originals.join(shared, "version").select("doc_id", "shared"), "shared-hashes")
+    lists = materialize(originals.join(shared_hashes(texts), "version").select("doc_id", "shared", "full"), "shared-hashes")
     copies = (sizes.join(originals.select("doc_id"), "doc_id", "left_anti")
               .select("doc_id", F.array(F.lit(0), F.col("size") - (LENGTH - 1)).alias("runs")))
     listed = texts.join(lists, "doc_id", "left")
     places = listed.mapInPandas(_places, "hash long, digest long, doc_id long, start int")
-    holders = (listed.mapInPandas(_distinct_spans, "hash long, holder long, span binary")
+    holders = (distinct_spans(listed)
                .repartition("hash").sortWithinPartitions("hash")
                .mapInPandas(_sort_spans, "hash long, digest long, first int, end int, holder long"))
     runs = (places.join(holders, ["hash", "digest"]).where("holder < doc_id")
