@@ -1,6 +1,6 @@
 """Order MinHash: document fingerprints that notice the order of the text, not only its parts.
 
-Every k-mer of words is numbered by its occurrence, so repeats count.  Hashes deal the numbered
+Every k-mer of words, or of characters in runs too long for a word, is numbered by its occurrence, so repeats count.  Hashes deal the numbered
 k-mers into bins.  The ``PER_BIN`` smallest of a bin are put back into text order and hashed as a
 tuple, which survives only if the k-mers and their order both do.  The share of equal tuples between
 two fingerprints therefore falls with the edit distance of their texts.
@@ -16,8 +16,11 @@ from pyspark.sql import Column, DataFrame, functions as F
 from riskloom.operators.ordering import running_totals
 from riskloom.session import materialize
 
-WORDS = r"\S{1,24}"
-"""Words; longer runs, as in scripts without spaces, are cut."""
+WORDS = r"\S+"
+LONG_RUN = r"\S{25}"
+_WORD = r"(?<!\S)\S{1,24}+(?!\S)"
+WORDS_AND_PIECES = rf"(?=({_WORD}|\S{{1,8}}))(?:{_WORD}|\S)"
+"""Words of up to 24 characters; longer runs, as in scripts without spaces, give eight characters from each place on."""
 K = 2
 BINS_LOG2 = 6
 PER_BIN = 2
@@ -51,7 +54,9 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     """
     kept = [F.col(f"`{c}`") for c in docs.columns if c != name]
     grams, numbered, ordered, chosen = (f"__{name}_{step}" for step in ("grams", "numbered", "ordered", "chosen"))
-    out = docs.select(*kept, F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORDS), F.lit(0)).alias(chosen))
+    body = F.coalesce(text, F.lit(""))
+    out = docs.select(*kept, F.when(body.rlike(LONG_RUN), F.regexp_extract_all(body, F.lit(WORDS_AND_PIECES), F.lit(1)))
+                      .otherwise(F.regexp_extract_all(body, F.lit(WORDS), F.lit(0))).alias(chosen))
     out = out.select(*kept, F.transform(chosen, lambda w, i: F.xxhash64(
         w, *[F.coalesce(F.get(chosen, i + n), F.lit("")) for n in range(1, K)])).alias(grams))
     out = out.select(*kept, grams, F.sort_array(F.transform(grams, _packed)).alias(numbered))
