@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from riskloom.llm import byte_bpe, decontaminate, language, lattice_lm, order_minhash, quality, repeats, secrets, simhash, toxicity
+from riskloom.llm import (byte_bpe, decontaminate, language, lattice_lm, order_minhash, piece_bpe, quality, repeats,
+                          secrets, simhash, toxicity)
 from riskloom.llm.texts import bounded_sample, fold
 from riskloom.sources.tables import read_table
 
@@ -31,6 +32,13 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
             .select("doc_id", byte_bpe.round_trip(bpe, "text").alias("coded")).select("doc_id", "coded.*"))
 
 
+def piece_encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded to the pieces of a sentencepiece vocabulary and decoded again, as counts and digests."""
+    bpe = piece_bpe.PieceBpe(tokenizer_file("piece_bpe_32k.model"))
+    return (read_table(spark, root, "documents")
+            .select("doc_id", piece_bpe.round_trip(bpe, "text").alias("coded")).select("doc_id", "coded.*"))
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose 3-word SimHash fingerprints differ in at most 3 bits."""
     return simhash.near_duplicates(read_table(spark, root, "documents"), words_per_shingle=3, radius=3)
