@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import codecs
 import json
+from array import array
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
 
@@ -175,6 +176,33 @@ def decoded(tokenizer: ByteBpe, ids: str | Column) -> Column:
     return decode(ids)
 
 
+def encoded_and_compared(tokenizer: ByteBpe, text: str | Column) -> Column:
+    """A struct column: ``token_ids`` of each text, and ``restored``, whether they decode to the same text.
+
+    The decoded text is compared part by part and never held whole.  NULL counts as the empty text.
+    """
+    shared = SparkSession.active().sparkContext.broadcast(tokenizer)
+
+    def coded(text: str) -> tuple[np.ndarray, bool]:
+        bpe, held, at, same = shared.value, array("i"), 0, True
+
+        def parts() -> Iterator[list[int]]:
+            for ids in bpe.encode_parts(text):
+                held.extend(ids)
+                yield ids
+
+        for part in bpe.decode_parts(parts()):
+            same = same and text.startswith(part, at)
+            at += len(part)
+        return np.frombuffer(held, np.int32), same and at == len(text)
+
+    @F.pandas_udf("token_ids array<int>, restored boolean")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([coded(t or "") for t in texts], columns=["token_ids", "restored"])
+
+    return encode(text)
+
+
 def round_trip(tokenizer: ByteBpe, text: str | Column) -> Column:
     """A struct column: number of tokens, digest of the ids, and digest of the text decoded from them.
 
