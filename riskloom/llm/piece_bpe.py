@@ -2,8 +2,8 @@
 
 Adjacent symbols wait in an agenda ordered by the score of the piece they would form, the leftmost
 first among equals.  The best pair is joined, and the pairs it makes with its neighbours join the
-agenda.  No piece holds a space after another character, so the text falls into runs, each of them
-spaces and what follows up to the next space, that merge on their own and are remembered.
+agenda.  No piece holds a space after another character, or letters beside punctuation, so the text falls
+into runs that merge on their own and are remembered.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ import re
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
-from itertools import islice
 from operator import add
 
 import numpy as np
@@ -25,15 +24,31 @@ from riskloom.llm.texts import BoundedCache
 
 SPACE = "▁"
 """Stands for a space in pieces."""
-RUNS_PER_PART = 1 << 13
+CHARACTERS_PER_PART = 1 << 15
+APART = "\n"
+"""A character that no piece holds, so that nothing merges across it."""
 PLACE = (1 << 40) - 1
 """The bits of an agenda entry that say where its pair starts; those above are the order of its piece."""
 LONG_RUN = 256
+BEFORE_SPACE = re.compile(f"[^{SPACE}](?={SPACE})")
 LONE_BYTE = re.compile("[\udc80-\udcff]")
 UNFINISHED = re.compile("[\udcc0-\udcff][\udc80-\udcbf]{0,2}\\Z")
 """A character's first bytes at the end of a part; the next part may complete it."""
 
 
+def _largest_group(pieces: Iterable[str]) -> str:
+    """The characters of the largest group that pieces link by holding them side by side, for use in a pattern."""
+    group: dict[str, set[str]] = {}
+    for piece in pieces:
+        linked = {c: group.setdefault(c, {c}) for c in piece.lstrip(SPACE)}
+        joined = max(linked.values(), key=len, default=set())
+        for other in linked.values():
+            if other is not joined and not other <= joined:
+                joined |= other
+                group.update(dict.fromkeys(other, joined))
+    return re.escape("".join(sorted(max(group.values(), key=len))))
+
+
 class PieceBpe:
     """Encoder and decoder for a merge-type vocabulary file that leaves texts unnormalised."""
 
@@ -48,10 +63,12 @@ class PieceBpe:
                 or any(p.type not in usable for p in spec.pieces)):
             raise ValueError("needs a merge-type vocabulary with byte fallback, a leading space and no normalisation")
         self.ids = {p.piece: i for i, p in enumerate(spec.pieces) if p.type == kinds.NORMAL}
-        if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids):
+        if any(re.search(f"[^{SPACE}]{SPACE}|{APART}", piece) for piece in self.ids):
             raise ValueError("needs a vocabulary without pieces that span words")
         place = {score: k for k, score in enumerate(sorted({spec.pieces[i].score for i in self.ids.values()}, reverse=True))}
         self.order = {piece: place[spec.pieces[i].score] * (PLACE + 1) for piece, i in self.ids.items()}
+        letters = _largest_group(self.ids)
+        self.pattern = f"{SPACE}*[{letters}]+|{SPACE}*[^{letters}{SPACE}]+|{SPACE}+"
         self.inside = {piece[k:k + 2] for piece in self.ids for k in range(len(piece) - 1)}
         self.byte_ids = {int(p.piece[1:-1], 16): i for i, p in enumerate(spec.pieces) if p.type == kinds.BYTE}
         self.shown = {i: piece.replace(SPACE, " ") for piece, i in self.ids.items()}
@@ -63,7 +80,7 @@ class PieceBpe:
         self._prepare()
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("cache", "library", "unlike", "unchecked")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("cache", "library", "unlike", "unchecked", "find_runs")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
@@ -71,6 +88,7 @@ class PieceBpe:
 
     def _prepare(self) -> None:
         self.library = sentencepiece.SentencePieceProcessor(model_proto=self.model)
+        self.find_runs = re.compile(self.pattern).findall
         self.unchecked: dict[str, list[int]] = {}
         self.unlike: set[str] = set()
         self.cache = BoundedCache(self._first_seen)
@@ -117,16 +135,17 @@ class PieceBpe:
                 ids += [known] if known is not None else [self.byte_ids[b] for b in symbol.encode()]
         return ids
 
-    @staticmethod
-    def runs(text: str) -> Iterator[str]:
-        """The runs of a text that merge on their own; one more space stands before the first."""
-        if text:
-            yield from (m[0] for m in re.finditer(f"{SPACE}+[^{SPACE}]*", SPACE + text.replace(" ", SPACE)))
+    def runs(self, text: str) -> Iterator[list[str]]:
+        """The runs of a text that merge on their own, in parts; one more space stands before the first."""
+        text, start = (SPACE + text.replace(" ", SPACE) if text else ""), 0
+        while len(text) - start > CHARACTERS_PER_PART and (cut := BEFORE_SPACE.search(text, start + CHARACTERS_PER_PART)):
+            yield self.find_runs(text, start, cut.end())
+            start = cut.end()
+        yield self.find_runs(text, start)
 
     def encode_parts(self, text: str) -> Iterator[list[int]]:
-        """Token ids of a text, in parts of some thousand runs."""
-        runs = self.runs(text)
-        while part := list(islice(runs, RUNS_PER_PART)):
+        """Token ids of a text, in parts of bounded size where it has spaces."""
+        for part in self.runs(text):
             ids: list[int] = []
             for run in part:
                 ids += self.cache[run] if len(run) <= LONG_RUN else self._first_seen(run)
@@ -162,14 +181,14 @@ class PieceBpe:
 
     def check(self) -> None:
         """Compare the runs merged since the last call with the sentencepiece library, in one batch."""
-        self.unchecked.pop(SPACE, None)
-        found = self.library.encode([run[1:].replace(SPACE, " ") for run in self.unchecked], num_threads=1)
-        self.unlike.update(run for run, ids in zip(self.unchecked, found) if ids != self.unchecked[run])
+        lead = len(self.library.encode(APART))
+        found = self.library.encode([APART + run.replace(SPACE, " ") for run in self.unchecked], num_threads=1)
+        self.unlike.update(run for run, ids in zip(self.unchecked, found) if ids[lead:] != self.unchecked[run])
         self.unchecked.clear()
 
     def as_library(self, text: str) -> bool:
         """Whether the library gives the same tokens for every run of an encoded text, after ``check``."""
-        return not self.unlike or self.unlike.isdisjoint(self.runs(text))
+        return not self.unlike or all(self.unlike.isdisjoint(part) for part in self.runs(text))
 
 
 def encoded(tokenizer: PieceBpe, text: str | Column) -> Column:
