@@ -9,16 +9,19 @@ reduced vocabulary meets all of them.  The words themselves then decide.
 from __future__ import annotations
 
 import string
-from zlib import crc32
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from riskloom.llm.texts import code_points
 from riskloom.session import materialize
 
 WORD = "[A-Za-zÀ-ÿ]+"
-LETTERS = string.ascii_lowercase + "".join(map(chr, range(0xC0, 0x100)))
-SYMBOLS = "01234567"
+SYMBOLS = 8
 """More symbols make fewer chance meetings but longer lists: about 2 x symbols x letters strings a word."""
+BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -28,28 +31,54 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
             .groupBy("word").agg(F.count("*").alias("n")))
 
 
-def reduced(word: str | Column) -> Column:
-    """The word with every letter replaced by its symbol."""
-    return F.translate(word, LETTERS, "".join(SYMBOLS[crc32(letter.encode()) % len(SYMBOLS)] for letter in LETTERS))
+def one_edit_around(words: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Places of words of one length, hashes of their reduced forms, and of all strings one edit away from these.
+
+    Letters are hashed to the symbols 1 to SYMBOLS.  A string's hash is the sum of its symbols, each times
+    a power of a base by its place, so that the symbols on either side of an edit are added up once.
+    The second array has one row a word; a string that several edits make is there several times.
+    """
+    lengths = words.str.len().to_numpy()
+    for size in np.unique(lengths):
+        places = np.flatnonzero(lengths == size)
+        codes, _ = code_points(words.iloc[places].tolist())
+        symbols = 1 + (codes.reshape(-1, size).astype(np.uint64) * BASE >> np.uint64(40)) % np.uint64(SYMBOLS)
+        powers = np.cumprod(np.append(np.uint64(1), np.full(size + 1, BASE)))
+        none = np.zeros((len(places), 1), np.uint64)
+
+        def behind(shift: int) -> np.ndarray:
+            """Sums from each place to the end, with the symbols moved by ``shift`` places."""
+            moved = np.append(none[:1, 0], powers)[1 + shift:1 + shift + size]
+            return np.append(np.cumsum((symbols * moved)[:, ::-1], axis=1)[:, ::-1], none, axis=1)
+
+        before = np.append(none, np.cumsum(symbols * powers[:size], axis=1), axis=1)
+        new = np.arange(1, SYMBOLS + 1, dtype=np.uint64)[:, None, None]
+        made = [before[:, :-1] + behind(-1)[:, 1:], *(before[:, :-1] + new * powers[:size] + behind(0)[:, 1:]),
+                *(before + new * powers[:size + 1] + behind(1))]
+        yield places, before[:, -1].view(np.int64), np.concatenate(made, axis=1).view(np.int64)
 
 
-def one_edit_around(code: Column) -> Column:
-    """Hashes of a reduced word and of all strings of symbols that one insertion, deletion or replacement makes."""
-    before = lambda i: F.substring(code, F.lit(1), i)
-    after = lambda i: F.substring(code, i + 1, F.length(code))
-    places = F.sequence(F.lit(0), F.length(code))
-    symbols = F.array(*map(F.lit, SYMBOLS))
-    put = lambda i, skipped: F.transform(symbols, lambda s: F.xxhash64(F.concat(before(i), s, after(i + skipped))))
-    made = [F.transform(places, lambda i: put(i, 0)), F.transform(places, lambda i: put(i, 1)),
-            F.array(F.transform(places, lambda i: F.xxhash64(F.concat(before(i), after(i + 1)))))]
-    return F.array_distinct(F.flatten(F.concat(*made)))
+def reduced(word: str | Column) -> Column:
+    """A struct column: ``key``, the hash of the reduced word, and ``around``, that and the hashes of every string
+    of symbols one edit away, each once."""
+    @F.pandas_udf("key long, around array<long>")
+    def hashes(words: pd.Series) -> pd.DataFrame:
+        keys, lists = np.zeros(len(words), np.int64), np.empty(len(words), object)
+        for places, own, around in one_edit_around(words):
+            keys[places] = own
+            around.sort(axis=1)
+            first = np.append(np.ones((len(places), 1), bool), around[:, 1:] != around[:, :-1], axis=1)
+            for place, row, kept in zip(places, around, first):
+                lists[place] = row[kept]
+        return pd.DataFrame({"key": keys, "around": lists})
+
+    return hashes(word)
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """(word, near, near_n) for all pairs of ``words`` (word, n) that one inserted, deleted or replaced letter tells apart."""
-    code = reduced("word")
-    lists = words.select("word", F.explode(one_edit_around(code)).alias("key"))
-    coded = words.select(F.xxhash64(code).alias("key"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    lists = words.select("word", F.explode(reduced("word").around).alias("key"))
+    coded = words.select(reduced("word").key.alias("key"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     return lists.join(coded, "key").where(F.levenshtein("word", "near", 1) == 1).drop("key")
 
 

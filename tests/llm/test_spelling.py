@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pandas as pd
 import pytest
 
 from riskloom.llm import spelling
@@ -58,9 +59,17 @@ def test_variants_equal_a_comparison_of_all_pairs(spark, texts):
     assert spelling.spelling_variants(docs.limit(0)).count() == 0
 
 
-def test_lists_hold_every_string_one_edit_away(spark):
-    from pyspark.sql import functions as F
-    made = spark.createDataFrame([("0172",)], "code string").select(F.explode(spelling.one_edit_around(F.col("code"))).alias("key"))
-    edits = {"0172"} | {"0172"[:k] + s + "0172"[k + skip:] for k in range(5) for s in ["", *spelling.SYMBOLS] for skip in (0, 1)}
-    expected = spark.createDataFrame([(e,) for e in edits], "code string").select(F.xxhash64("code"))
-    assert {r[0] for r in made.collect()} == {r[0] for r in expected.collect()}
+def own_key(word):
+    (_, keys, _), = spelling.one_edit_around(pd.Series([word]))
+    return int(keys[0])
+
+
+def test_lists_hold_every_string_one_edit_away():
+    words = pd.Series(["planted", "a", "éà", "planter"])
+    found = {words[p]: (key, {*row}) for places, keys, rows in spelling.one_edit_around(words)
+             for p, key, row in zip(places, keys.tolist(), rows.tolist())}
+    letters = {own_key(c): c for c in map(chr, range(97, 123))}
+    assert len(letters) == spelling.SYMBOLS
+    for word, (own, around) in found.items():
+        edits = {word[:k] + c + word[k + skip:] for k in range(len(word) + 1) for c in ["", *letters.values()] for skip in (0, 1)}
+        assert around == {own_key(e) for e in edits if e} | ({0} if len(word) == 1 else set()) and own in around
