@@ -16,10 +16,13 @@ from hashlib import sha256
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
-from riskloom.llm.texts import BoundedCache
+from riskloom.llm.texts import BoundedCache, CHARS_PER_SLICE
 
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
@@ -29,6 +32,7 @@ PIECE = 1 << 16
 WINDOW = 512
 LONGEST_CACHED = 64
 NO_RANK = 1 << 60
+OUTPUT = [StructField("token_ids", ArrayType(IntegerType())), StructField("restored", BooleanType())]
 
 
 def _byte_of_symbol() -> dict[str, int]:
@@ -60,7 +64,9 @@ def sufficient_lookahead(merges: list[tuple[bytes, bytes]]) -> int:
 class ByteBpe:
     """Encoder and decoder for a byte-level BPE vocabulary in the tokenizers library's JSON format."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = 400_000):
+        """``remembered`` cuts of texts keep their tokens at most, at about 250 bytes each in every worker."""
+        self.remembered = remembered
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         symbol = _byte_of_symbol()
@@ -84,7 +90,7 @@ class ByteBpe:
         self._prepare()
 
     def _prepare(self) -> None:
-        self.cache = BoundedCache(lambda cut: self.merge(cut.encode("utf-8", "surrogatepass")))
+        self.cache = BoundedCache(lambda cut: self.merge(cut.encode("utf-8", "surrogatepass")), self.remembered)
         self.find_cuts, self.safe_cut = regex.compile(SPLIT), regex.compile(SAFE_CUT)
         self.find_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
 
@@ -176,31 +182,43 @@ def decoded(tokenizer: ByteBpe, ids: str | Column) -> Column:
     return decode(ids)
 
 
-def encoded_and_compared(tokenizer: ByteBpe, text: str | Column) -> Column:
-    """A struct column: ``token_ids`` of each text, and ``restored``, whether they decode to the same text.
+def tokenized(docs: DataFrame, tokenizer: ByteBpe, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` with ``token_ids`` in place of the text, and ``restored``: whether they decode to it.
 
-    The decoded text is compared part by part and never held whole.  NULL counts as the empty text.
+    Texts pass in slices of about a million characters, and a decoded text is compared part by part, so a
+    task holds little more than one Arrow batch of the input.  NULL counts as the empty text.
     """
-    shared = SparkSession.active().sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    others = docs.drop(text).schema
+    names = others.names
 
-    def coded(text: str) -> tuple[np.ndarray, bool]:
-        bpe, held, at, same = shared.value, array("i"), 0, True
+    def coded(body: str, ids: array) -> bool:
+        at, same = 0, True
 
         def parts() -> Iterator[list[int]]:
-            for ids in bpe.encode_parts(text):
-                held.extend(ids)
-                yield ids
+            for part in shared.value.encode_parts(body):
+                ids.extend(part)
+                yield part
 
-        for part in bpe.decode_parts(parts()):
-            same = same and text.startswith(part, at)
+        for part in shared.value.decode_parts(parts()):
+            same = same and body.startswith(part, at)
             at += len(part)
-        return np.frombuffer(held, np.int32), same and at == len(text)
-
-    @F.pandas_udf("token_ids array<int>, restored boolean")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([coded(t or "") for t in texts], columns=["token_ids", "restored"])
-
-    return encode(text)
+        return same and at == len(body)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            cuts = [0, *(np.flatnonzero(np.diff(ends // CHARS_PER_SLICE)) + 1).tolist(), len(batch)]
+            for start, end in zip(cuts, cuts[1:]):
+                part, ids, offsets, restored = batch.slice(start, end - start), array("i"), [0], []
+                for body in part[text].to_pylist():
+                    restored.append(coded(body or "", ids))
+                    offsets.append(len(ids))
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+                yield pa.RecordBatch.from_arrays([*[part[c] for c in names], lists, pa.array(restored, pa.bool_())],
+                                                 [*names, "token_ids", "restored"])
+
+    return docs.mapInArrow(encode, StructType([*others, *OUTPUT]))
 
 
 def round_trip(tokenizer: ByteBpe, text: str | Column) -> Column:
