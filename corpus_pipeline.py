@@ -54,10 +54,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The token ids of every document, and whether they decode to the same text."""
-    bpe = byte_bpe.ByteBpe(tokenizer_file("byte_bpe_50k.json"))
-    coded = docs.select("doc_id", "lang", "source", "text", byte_bpe.encoded(bpe, "text").alias("token_ids"))
-    return coded.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids",
-                        (byte_bpe.decoded(bpe, "token_ids") == F.coalesce("text", F.lit(""))).alias("restored"))
+    bpe = byte_bpe.ByteBpe(tokenizer_file("byte_bpe_50k.json"), remembered=100_000)
+    coded = byte_bpe.tokenized(docs.select("doc_id", "lang", "source", "text"), bpe)
+    return coded.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids", "restored")
 
 
 STAGES = [
