@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
+from riskloom.operators.cleaning import clean_transactions as clean_rows
 from riskloom.operators.features import (add_time_features, amount_stats as fit_amount_stats,
                                          apply_amount_features, engineer_features as build_features)
 from riskloom.operators.quantiles import approx_quantiles, exact_quantiles
@@ -11,10 +13,10 @@ from riskloom.operators.sampling import (sample_rows, shuffle_positions,
                                          stratified_split as split_by_class, time_order as order_rows)
 from riskloom.plans.common import cleaned, split_history
 from riskloom.plans.sql_text import CLEAN_SQL, SPLIT_SQL
-from riskloom.schemas import CLEAN_COLUMNS, INPUT_COLUMNS, V_COLUMNS
-from riskloom.session import work_dir
+from riskloom.schemas import CARD_TXN_SCHEMA, CLEAN_COLUMNS, INPUT_COLUMNS, V_COLUMNS
+from riskloom.session import materialize, work_dir
 from riskloom.sources.messages import encode_messages
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_csv_by_header, read_table
 
 
 def clean_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -27,6 +29,24 @@ def clean_transactions(spark: SparkSession, root: str) -> DataFrame:
 CLEAN_TRANSACTIONS_SQL = CLEAN_SQL
 
 
+def load_csv_history(spark: SparkSession, path: str) -> DataFrame:
+    """Load the raw history from CSV files, clean it and write it in time order as the processed dataset.
+
+    Returns the written rows with ``position``, their place in (Time, txn_id) order.  The files of the
+    dataset hold consecutive stretches of that order.
+    """
+    raw = read_csv_by_header(spark, path, StructType([f for f in CARD_TXN_SCHEMA if f.name in CLEAN_COLUMNS]))
+    ordered = order_rows(materialize(clean_rows(raw), "loaded-history"))
+    out = work_dir(spark, "processed")
+    ordered.repartitionByRange("position").sortWithinPartitions("position").write.parquet(out)
+    return spark.read.parquet(out).select("txn_id", "position", *[c for c in CLEAN_COLUMNS if c != "txn_id"])
+
+
+LOAD_CSV_HISTORY_SQL = (
+    f"SELECT txn_id, row_number() OVER (ORDER BY Time, txn_id) - 1 AS position, * EXCLUDE (txn_id) FROM ({CLEAN_SQL})")
+"""What loading gives for CSV files that hold the history's table."""
+
+
 def time_order(spark: SparkSession, root: str) -> DataFrame:
     """0-based position of every cleaned row in (Time, txn_id) order."""
     return order_rows(cleaned(spark, root)).select("txn_id", "position")

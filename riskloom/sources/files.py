@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -37,6 +39,39 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     return sorted(n for n in names if n.rsplit("/", 1)[-1].endswith(suffix))
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """All files under ``path`` (or that file itself), without hidden ones and those in hidden folders."""
+    fs, p = _fs(spark, path)
+    base, found = len(str(fs.makeQualified(p).toString())), []
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        name = str(it.next().getPath().toString())
+        if not any(part.startswith(("_", ".")) for part in name[base:].split("/")):
+            found.append(name)
+    return sorted(found)
+
+
+def first_lines(spark: SparkSession, paths: list[str], at_once: int = 16) -> list[str]:
+    """The first line of each text file ('' for an empty one), plain or compressed by the rules of its name.
+
+    Only the start of a file is read, many files at a time.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def first(path: str) -> str:
+        fs, p = _fs(spark, path)
+        stream, codec = fs.open(p), codecs.getCodec(p)
+        try:
+            text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+            return str(jvm.java.io.BufferedReader(text).readLine() or "")
+        finally:
+            stream.close()
+
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(first, paths))
+
+
 def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
     """Folder and file-name pattern to stream a table from.
 

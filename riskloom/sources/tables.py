@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from riskloom.schemas import TABLE_SCHEMAS
+from riskloom.sources.files import data_files, first_lines
 
 
 def table_path(root: str, name: str) -> str:
@@ -39,6 +44,29 @@ def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.csv(path)
 
 
+def read_csv_by_header(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` from all headed CSV files under ``path``, found in each file by its own header.
+
+    Files may order their columns differently, hold others besides, or lack some, which then are NULL.
+    Files with the same header are read together, so the plan grows with the number of layouts, not of
+    files.  A field that doesn't fit its type is NULL.  Without files the table is empty.
+    """
+    layouts: dict[str, list[str]] = {}
+    files = data_files(spark, path)
+    for file, line in zip(files, first_lines(spark, files)):
+        if line.strip():
+            layouts.setdefault(line.lstrip("\ufeff"), []).append(file)
+    parts = []
+    for line, same in sorted(layouts.items()):
+        header = [name.strip() for name in next(csv.reader([line]))]
+        known = {f.name: f for f in schema if header.count(f.name) == 1}
+        fields = [StructField(name, known[name].dataType) if name in known else StructField(f"_other_{k}", StringType())
+                  for k, name in enumerate(header)]
+        rows = spark.read.schema(StructType(fields)).option("header", "true").csv(same)
+        parts.append(rows.select(*[F.col(f.name) if f.name in known else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write ``df`` as a Parquet dataset (replacing it by default) and return the path."""
     df.write.mode(mode).parquet(path)
