@@ -10,7 +10,7 @@ from riskloom.functions.columns import utc_day
 from riskloom.operators import drift as D
 from riskloom.operators.features import amount_stats, apply_amount_features, add_time_features
 from riskloom.plans.common import labelled_log, train_and_stream
-from riskloom.plans.sql_text import LABELED_LOG_SQL, STREAM_SQL, TRAIN_SQL, ks_sql, psi_sql
+from riskloom.plans.sql_text import LABELED_LOG_SQL, STREAM_SQL, TRAIN_SQL, ks_pvalue_sql, ks_sql, psi_sql
 from riskloom.plans.history import ENGINEER_FEATURES_SQL
 from riskloom.schemas import FEATURE_COLUMNS, KEY_DRIFT_COLUMNS, V_COLUMNS
 from riskloom.session import work_dir
@@ -179,3 +179,36 @@ def daily_drift_scan(spark: SparkSession, root: str) -> DataFrame:
     return (p.join(k.select("day", "column_name", "ks_statistic", "p_value"), ["day", "column_name"], "full")
             .join(rows, "day", "inner")
             .select("day", F.col("column_name").alias("feature"), "rows", "psi", "status", "ks_statistic", "p_value"))
+
+
+def feature_drift_by_model_version(spark: SparkSession, root: str) -> DataFrame:
+    """PSI and KS of the live inputs of each serving model version against the rows it was trained on."""
+    return D.drift_by_group(read_table(spark, root, "training_rows"), read_table(spark, root, "score_log"), DRIFT_COLUMNS, "model_version")
+
+
+def _values_sql(table: str, r: int) -> str:
+    names = ", ".join(DRIFT_COLUMNS)
+    return (f"SELECT model_version, column_name, value, {r} AS r, {1 - r} AS c FROM (UNPIVOT (SELECT model_version, {names} FROM {table}) "
+            f"ON {names} INTO NAME column_name VALUE value) WHERE NOT isnan(value)")
+
+
+FEATURE_DRIFT_BY_MODEL_VERSION_SQL = (
+    f"WITH s AS ({_values_sql('training_rows', 1)} UNION ALL {_values_sql('score_log', 0)}), "
+    "g AS (SELECT model_version, unnest([" + ", ".join(f"'{c}'" for c in DRIFT_COLUMNS) + "]) AS column_name "
+    "FROM (SELECT DISTINCT model_version FROM score_log)), "
+    "b AS (SELECT model_version, column_name, min(value) AS lo, max(value) AS hi, sum(r) AS n, sum(c) AS m FROM s GROUP BY ALL), "
+    "t AS (SELECT *, " + " + ".join(f"(value >= lo + {i} * ((hi - lo) / 10))::INTEGER" for i in range(1, 10)) + " AS bin FROM s JOIN b "
+    "USING (model_version, column_name)), "
+    "h AS (SELECT model_version, column_name, i, (coalesce(sum(r) FILTER (bin = i), 0) + 1) / (any_value(n) + 10) AS rs, "
+    "(coalesce(sum(c) FILTER (bin = i), 0) + 1) / (any_value(m) + 10) AS cs FROM t, range(10) AS bins(i) GROUP BY ALL), "
+    "p AS (SELECT model_version, column_name, sum((cs - rs) * ln(cs / rs)) AS psi FROM h GROUP BY ALL), "
+    "f AS (SELECT model_version, column_name, sum(r) OVER w / n AS fr, sum(c) OVER w / m AS fc FROM t "
+    "WINDOW w AS (PARTITION BY model_version, column_name ORDER BY value)), "
+    "k AS (SELECT model_version, column_name, max(abs(fr - fc)) AS d FROM f GROUP BY ALL), "
+    "a AS (SELECT g.*, CASE WHEN lo = hi THEN 0.0 ELSE psi END AS psi, lo = hi AS flat, d, coalesce(n, 0) AS n, coalesce(m, 0) AS m "
+    "FROM g LEFT JOIN b USING (model_version, column_name) LEFT JOIN p USING (model_version, column_name) "
+    "LEFT JOIN k USING (model_version, column_name)) "
+    "SELECT model_version, column_name, CASE WHEN n > 0 AND m > 0 THEN psi END AS psi, CASE WHEN n = 0 OR m = 0 THEN 'no_data' "
+    "WHEN flat THEN 'no_variation' WHEN psi > 0.25 THEN 'high_drift' WHEN psi > 0.1 THEN 'moderate_drift' "
+    "WHEN psi > 0.05 THEN 'low_drift' ELSE 'stable' END AS status, CASE WHEN n > 0 AND m > 0 THEN d END AS ks_statistic, "
+    f"CASE WHEN n > 0 AND m > 0 THEN {ks_pvalue_sql('d', 'n', 'm')} END AS p_value, n::BIGINT AS ref_count, m::BIGINT AS cur_count FROM a")

@@ -38,6 +38,14 @@ SCORE_LOG_SCHEMA = T.StructType(
        T.StructField("inference_time", T.DoubleType())]
 )
 
+# The labelled rows that each model version was trained on.
+TRAINING_ROWS_SCHEMA = T.StructType(
+    [T.StructField("row_id", T.LongType()), T.StructField("model_version", T.StringType()),
+     T.StructField("Time", T.DoubleType())]
+    + [T.StructField(c, T.DoubleType()) for c in V_COLUMNS]
+    + [T.StructField("Amount", T.DoubleType()), T.StructField("Class", T.IntegerType())]
+)
+
 MODEL_RUNS_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("experiment", T.StringType()),
     T.StructField("run_kind", T.StringType()), T.StructField("status", T.StringType()),
@@ -70,4 +78,5 @@ TABLE_SCHEMAS = {
     "score_log": SCORE_LOG_SCHEMA,
     "model_runs": MODEL_RUNS_SCHEMA,
     "gauge_samples": GAUGE_SCHEMA,
+    "training_rows": TRAINING_ROWS_SCHEMA,
 }

@@ -12,7 +12,7 @@ import pytest
 
 from riskloom.session import build_session
 
-PROJECT_TABLES = ["card_txn", "txn_messages", "score_log", "model_runs", "gauge_samples"]
+PROJECT_TABLES = ["card_txn", "txn_messages", "score_log", "model_runs", "gauge_samples", "training_rows"]
 
 
 def data_dir() -> str:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from riskloom.operators import drift as D
 from riskloom.plans import drift_jobs as J
 from tests.conftest import duck, frames_equal, spark_pdf
 
@@ -27,7 +28,6 @@ def test_daily_scan_equals_per_day_tables(spark, sf001):
     """Each day of the grouped scan equals the ungrouped PSI and KS over that day's log rows."""
     from pyspark.sql import functions as F
 
-    from riskloom.operators import drift as D
     from riskloom.plans.common import train_and_stream
     from riskloom.schemas import KEY_DRIFT_COLUMNS
     from riskloom.sources.tables import read_table
@@ -45,3 +45,21 @@ def test_daily_scan_equals_per_day_tables(spark, sf001):
         got = scan[scan.day == day][["feature", "psi", "status", "ks_statistic", "p_value"]]
         frames_equal(got.reset_index(drop=True), exp[["feature", "psi", "status", "ks_statistic", "p_value"]], ["feature"])
         assert (scan[scan.day == day].rows == cur.count()).all()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_drift_by_model_version(spark, request, which):
+    root = request.getfixturevalue(which)
+    got = spark_pdf(J.feature_drift_by_model_version(spark, root))
+    frames_equal(got, duck(root, J.FEATURE_DRIFT_BY_MODEL_VERSION_SQL), ["model_version", "column_name"])
+
+
+def test_groups_without_a_reference_or_values_have_no_measures(spark):
+    rows = [("a", 1.0, None), ("a", 2.0, float("nan")), ("b", 3.0, 1.0), ("c", 5.0, 5.0)]
+    current = spark.createDataFrame(rows, "version string, x double, y double")
+    reference = spark.createDataFrame([("a", 1.0, 1.0), ("a", 2.0, 1.0), ("c", 5.0, 9.0), ("d", 1.0, 1.0)], "version string, x double, y double")
+    found = {(r.version, r.column_name): (r.status, r.psi, r.ref_count, r.cur_count)
+             for r in D.drift_by_group(reference, current, ["x", "y"], "version").collect()}
+    assert found.keys() == {(v, c) for v in "abc" for c in "xy"}
+    assert found["a", "x"] == ("stable", 0.0, 2, 2) and found["c", "x"] == ("no_variation", 0.0, 1, 1)
+    assert found["a", "y"] == ("no_data", None, 2, 0) and found["b", "x"] == ("no_data", None, 0, 1)
