@@ -77,7 +77,7 @@ def train_and_evaluate(spark: SparkSession, clean: DataFrame, use_smote: bool =
                 seconds=time.time() - started), "ended": dt.datetime.now(), "negatives": neg}
 
 
-def _run_row(r: dict, experiment: str, kind: str, data_version: str | None = None) -> tuple:
+def run_row(r: dict, experiment: str, kind: str, data_version: str | None = None) -> tuple:
     return (r["run_id"], experiment, kind, "FINISHED", r["started"], r["ended"], data_version, TR.N_TREES,
             TR.MAX_DEPTH, TR.LEARNING_RATE, r["threshold"], r["test_auprc"], r["test_f1"], r["best_f1_val"],
             int(r["train_rows"]), int(r["test_rows"]))
@@ -101,7 +101,7 @@ def trained(spark: SparkSession, root: str) -> dict:
                                      f"m-{r['run_id'][:8]}")
         runs = f"{base}/runs"
         read_table(spark, root, "model_runs").write.parquet(runs)
-        append_run(spark, runs, _run_row(r, "fraud_detection", "train"))
+        append_run(spark, runs, run_row(r, "fraud_detection", "train"))
         r["runs"] = runs
         _TRAINED[key] = r
     return _TRAINED[key]
@@ -180,7 +180,7 @@ def retrain_from_snapshot(spark: SparkSession, root: str) -> DataFrame:
     TR.save_bundle(spark, f"{base}/bundle", r["model"], r["threshold"], r["stats"], r["run_id"], f"m-{r['run_id'][:8]}")
     runs = f"{base}/runs"
     read_table(spark, root, "model_runs").write.parquet(runs)
-    append_run(spark, runs, _run_row(r, "fraud_retrain", "retrain"))
+    append_run(spark, runs, run_row(r, "fraud_retrain", "retrain"))
     return spark.createDataFrame(
         [(r["run_id"], r["train_rows"], r["synthetic_rows"], r["val_rows"], r["test_rows"], r["threshold"],
           r["best_f1_val"], r["test_auprc"], r["test_f1"], float(r["duration_s"]))],
