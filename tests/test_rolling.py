@@ -33,3 +33,18 @@ def test_window_crosses_blocks(spark):
     assert out.loc[99].tolist() == pytest.approx([50.5, 50.5, 95.05])
     # Row 20,000 (0-based 19,999) sees amounts 10,001..20,000.
     assert out.loc[19_999].tolist() == pytest.approx([15_000.5, 15_000.5, 19_500.05])
+
+
+def test_small_groups_share_a_call(spark):
+    """3,000 groups of up to 7 rows and one of 3,000, with windows of 5 rows and blocks of 500."""
+    import pandas as pd
+    from riskloom.operators.rolling import rolling_amount_stats as roll
+    rows = pd.DataFrame([(g, t, float((g * 31 + t * 17) % 101)) for g in range(3000) for t in range(g % 7 + 1)]
+                        + [(-1, t, float(t % 13)) for t in range(3000)], columns=["g", "t", "Amount"])
+    rows["id"] = range(len(rows))
+    out = roll(spark.createDataFrame(rows), ["t"], keep=["id"], group_by=["g"], window=5, warmup=2, block_rows=500)
+    got = out.toPandas().set_index("id").sort_index()
+    windows = rows.groupby("g", sort=False)["Amount"].rolling(5, min_periods=2)
+    for name, found, fallback in (("roll_mean", windows.mean(), 1.0), ("roll_median", windows.median(), 1.0), ("roll_p95", windows.quantile(0.95), 1000.0)):
+        expected = found.reset_index(level=0, drop=True).sort_index()
+        assert got[name].to_numpy() == pytest.approx(expected.where(expected > 0, fallback).to_numpy())
