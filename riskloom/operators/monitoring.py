@@ -11,7 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from riskloom.functions.columns import utc_hour
 from riskloom.operators.ordering import running_totals
+from riskloom.session import materialize
 
 # Score histogram bounds: 0.1 to 1.0 in steps of 0.1, written as decimals.
 PROBABILITY_BOUNDS = ["0.1", "0.2", "0.3", "0.4", "0.5", "0.6", "0.7", "0.8", "0.9", "1.0"]
@@ -43,7 +45,7 @@ def cumulative_histogram(df: DataFrame, value: str, bounds: Sequence[str]) -> Da
 
 def hourly_counts(df: DataFrame, ts: str = "prediction_time", label: str = "prediction") -> DataFrame:
     """Rows per (hour, class) for every hour with rows and both classes, with running totals per class."""
-    hourly = df.withColumn("hour", F.date_trunc("hour", F.col(ts)))
+    hourly = df.withColumn("hour", utc_hour(ts))
     counts = hourly.groupBy("hour", label).agg(F.count(F.lit(1)).alias("count"))
     hours = counts.select("hour").distinct()
     classes = df.sparkSession.createDataFrame([(0,), (1,)], f"{label} int")
@@ -124,12 +126,14 @@ def firing_runs(samples: DataFrame, group: Sequence[str], ts: str = "ts", max_ga
     pending_at, firing_at and last_true_at per firing run.
     """
     group = list(group)
-    prev = running_totals(samples, [ts], group_by=group,
+    prev = running_totals(materialize(samples, "rule-samples"), [ts], group_by=group,
                           previous={"_prev_ts": ts, "_prev_true": "is_true"})
     gap_ok = (F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_prev_ts"))) <= max_gap_s * 1_000_000
     start = F.col("is_true") & ~(F.coalesce(F.col("_prev_true"), F.lit(False)) & F.coalesce(gap_ok, F.lit(False)))
     flagged = prev.where(F.col("is_true")).withColumn("_start", start.cast("long"))
+    flagged = materialize(flagged, "true-samples")
     runs = running_totals(flagged, [ts], {"_run": "_start"}, group_by=group)
+    runs = materialize(runs, "sample-runs")
     per = runs.groupBy(*group, "_run").agg(F.min(ts).alias("pending_at"), F.max(ts).alias("last_true_at"),
                                             F.first(hold).alias("_hold"))
     per = per.withColumn("_hold_us", F.col("_hold").cast("long") * 1_000_000)

@@ -65,8 +65,7 @@ class SnapshotStore:
         if any(e["version"] == name for e in saves):
             raise ValueError(f"version {name} exists")
         rid = request_id or uuid.uuid4().hex
-        path = f"{self.root}/data/{name}-{rid[:12]}"
-        write_once(df, path)
+        path = write_once(df, f"{self.root}/data/{name}-{rid[:12]}")
         written = self.spark.read.parquet(path)
         self._append({"event_seq": len(events) + 1, "kind": "save", "version": name, "seq": seq,
                       "row_count": written.count(), "metadata": json.dumps(metadata) if metadata is not None else None,

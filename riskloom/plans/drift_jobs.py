@@ -13,7 +13,7 @@ from riskloom.plans.common import labelled_log, train_and_stream
 from riskloom.plans.sql_text import LABELED_LOG_SQL, STREAM_SQL, TRAIN_SQL, ks_pvalue_sql, ks_sql, psi_sql
 from riskloom.plans.history import ENGINEER_FEATURES_SQL
 from riskloom.schemas import FEATURE_COLUMNS, KEY_DRIFT_COLUMNS, V_COLUMNS
-from riskloom.session import work_dir
+from riskloom.session import materialize, work_dir
 from riskloom.sources.tables import read_table, write_report
 
 DRIFT_COLUMNS = V_COLUMNS + ["Amount"]
@@ -55,7 +55,7 @@ def featurised_parts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFra
     ref, cur = train_and_stream(spark, root)
     stats = amount_stats(ref)
     whole = add_time_features(ref.unionByName(cur).drop("position"))
-    feats = apply_amount_features(whole, stats)
+    feats = materialize(apply_amount_features(materialize(whole, "time-gaps"), stats), "featurised")
     return feats.where(F.col("part") == "train"), feats.where(F.col("part") == "stream"), stats
 
 
@@ -150,9 +150,10 @@ def drift_report(spark: SparkSession, root: str) -> DataFrame:
                                        "concept_drift_detected boolean, score_mean double, score_std double, "
                                        "score_fraud_ratio double, alert_triggered boolean")
     else:
-        cur = log_features(log, stats)
+        cur = materialize(log_features(log, stats), "log-features")
         p = D.psi_table(ref, cur, KEY_DRIFT_COLUMNS)
         k = D.ks_table(ref, cur, FEATURE_COLUMNS)
+        p, k = materialize(p, "psi"), materialize(k, "ks")
         dd = D.data_drift(p, k, KEY_DRIFT_COLUMNS)
         cd = D.concept_drift_labeled(labelled_log(spark, root))
         sd = log.agg(F.avg("fraud_probability").alias("score_mean"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.operators.cleaning import clean_transactions as clean_rows
@@ -16,7 +16,7 @@ from riskloom.plans.sql_text import CLEAN_SQL, SPLIT_SQL
 from riskloom.schemas import CARD_TXN_SCHEMA, CLEAN_COLUMNS, INPUT_COLUMNS, V_COLUMNS
 from riskloom.session import materialize, work_dir
 from riskloom.sources.messages import encode_messages
-from riskloom.sources.tables import read_csv_by_header, read_table
+from riskloom.sources.tables import read_csv_by_header, read_table, table_path, write_report
 
 
 def clean_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -55,14 +55,20 @@ def time_order(spark: SparkSession, root: str) -> DataFrame:
 TIME_ORDER_SQL = f"SELECT txn_id, row_number() OVER (ORDER BY Time, txn_id) - 1 AS position FROM ({CLEAN_SQL})"
 
 
-def chronological_data_split(spark: SparkSession, root: str) -> DataFrame:
+def chronological_data_split(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """First 80% in time order keep labels as training data; the rest become the replay stream.
 
-    Writes the train part with all cleaned columns and the stream part without ``Class``.
+    Writes the train part with all cleaned columns and the stream part without ``Class`` to ``out``, and a
+    report of the classes in the train part, which are counted while it is written.
     """
     s = split_history(spark, root)
-    out = work_dir(spark, "split")
-    s.where(F.col("part") == "train").select(*CLEAN_COLUMNS).write.parquet(f"{out}/train")
+    out = out or work_dir(spark, "split")
+    counts = Observation("train classes")
+    (s.where(F.col("part") == "train").select(*CLEAN_COLUMNS)
+     .observe(counts, F.count(F.lit(1)).alias("total"), F.count_if(F.col("Class") == 1).alias("fraud")).write.parquet(f"{out}/train"))
+    total, fraud = counts.get["total"], counts.get["fraud"]
+    write_report(spark.createDataFrame([(total, total - fraud, fraud, fraud / total if total else None)],
+                                       "total long, normal long, fraud long, fraud_ratio double"), f"{out}/report")
     s.where(F.col("part") == "stream").select(*[c for c in CLEAN_COLUMNS if c != "Class"]).write.parquet(
         f"{out}/stream")
     train = spark.read.parquet(f"{out}/train").select("txn_id", "Class")
@@ -75,12 +81,6 @@ CHRONOLOGICAL_DATA_SPLIT_SQL = (
     f"SELECT txn_id, position, part, CASE WHEN part = 'train' THEN Class END AS Class FROM ({SPLIT_SQL})")
 
 
-def train_class_counts(spark: SparkSession, root: str) -> DataFrame:
-    """total, normal, fraud and fraud ratio of the train part."""
-    s = split_history(spark, root).where(F.col("part") == "train")
-    return class_counts(s)
-
-
 def class_counts(df: DataFrame) -> DataFrame:
     total = F.count(F.lit(1))
     return df.agg(total.alias("total"), F.count_if(F.col("Class") == 0).alias("normal"),
@@ -140,10 +140,17 @@ def _amount_feature_sql(stats_from: str, rows_from: str) -> str:
 AMOUNT_FEATURES_SQL = _amount_feature_sql(CLEAN_SQL, CLEAN_SQL)
 
 
-def engineer_features(spark: SparkSession, root: str) -> DataFrame:
-    """The 34 model inputs of every cleaned row; amount statistics fitted on the train part only."""
+def engineer_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The 34 model inputs of every cleaned row; amount statistics fitted on the train part only.
+
+    The statistics are kept in ``out`` for other tables.  A table that lacks an input is refused, with all
+    missing columns named.
+    """
+    have = spark.read.parquet(table_path(root, "card_txn")).columns
+    if missing := [c for c in INPUT_COLUMNS if c not in have]:
+        raise ValueError(f"missing model inputs: {missing}")
     s = split_history(spark, root)
-    stats = fit_amount_stats(s.where(F.col("part") == "train"))
+    stats = write_report(fit_amount_stats(s.where(F.col("part") == "train")), out or work_dir(spark, "amount-statistics"))
     return build_features(s.drop("position", "part"), stats)
 
 

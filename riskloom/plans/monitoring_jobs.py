@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from riskloom.operators import monitoring as M
 from riskloom.operators import runs as R
+from riskloom.session import materialize, work_dir
 from riskloom.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def prediction_counts(spark: SparkSession, root: str) -> DataFrame:
     """Predictions per hour and class, with running totals per class."""
@@ -128,7 +133,10 @@ LATENCY_ALERTS_SQL = (
 
 def best_run(spark: SparkSession, root: str) -> DataFrame:
     """The finished run with the highest test AUPRC, from the project's experiment or Default."""
-    return R.best_run(read_table(spark, root, "model_runs"))
+    best = R.best_run(read_table(spark, root, "model_runs"))
+    if best.isEmpty():
+        log.warning("no finished run to choose from")
+    return best
 
 
 BEST_RUN_SQL = (
@@ -137,9 +145,15 @@ BEST_RUN_SQL = (
     "ELSE 'Default' END) ORDER BY auprc DESC NULLS LAST, run_id LIMIT 1")
 
 
-def compare_models(spark: SparkSession, root: str) -> DataFrame:
-    """Each retrained model against the serving champion by test F1 and AUPRC."""
-    return R.compare_models(read_table(spark, root, "model_runs"))
+def compare_models(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each retrained model against the serving champion by test F1 and AUPRC.
+
+    Every promotion is recorded in ``out`` with the run that it replaced.
+    """
+    compared = materialize(R.compare_models(read_table(spark, root, "model_runs")), "compared-models")
+    promoted = compared.where("promoted").select("run_id", F.col("champion_run_id").alias("replaced_run_id"))
+    promoted.write.parquet(out or work_dir(spark, "promotions"))
+    return compared
 
 
 def retrain_gate(spark: SparkSession, root: str) -> DataFrame:

@@ -83,16 +83,33 @@ def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str |
     return (path, None) if fs.getFileStatus(p).isDirectory() else (root, f"{name}.parquet")
 
 
-def write_once(rows: DataFrame, path: str) -> None:
-    """Write a batch's folder unless an earlier attempt finished it.
+def write_once(rows: DataFrame, path: str) -> str:
+    """Write a batch's folder unless an earlier attempt finished it; returns the finished folder.
 
     The rows are computed in either case, because a restarted stream needs that to restore its state.
-    An attempt that was cut off leaves no readable file, so its folder is simply filled.
+    An attempt that was cut off may leave some files, so the next one takes a folder of its own beside it,
+    ``path.1`` and so on, and readers take the finished one.
     """
-    if exists(rows.sparkSession, f"{path}/_SUCCESS"):
-        rows.write.format("noop").mode("overwrite").save()
-    else:
-        rows.write.mode("append").parquet(path)
+    spark, attempt, number = rows.sparkSession, path, 0
+    while exists(spark, attempt):
+        if exists(spark, f"{attempt}/_SUCCESS"):
+            rows.write.format("noop").mode("overwrite").save()
+            return attempt
+        number += 1
+        attempt = f"{path}.{number}"
+    rows.write.parquet(attempt)
+    return attempt
+
+
+def finished(spark: SparkSession, path: str) -> str | None:
+    """The folder in which ``write_once`` finished ``path``, if any attempt did."""
+    attempt, number = path, 0
+    while exists(spark, attempt):
+        if exists(spark, f"{attempt}/_SUCCESS"):
+            return attempt
+        number += 1
+        attempt = f"{path}.{number}"
+    return None
 
 
 def batch_folders(spark: SparkSession, path: str) -> list[str]:

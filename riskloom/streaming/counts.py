@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.functions.columns import utc_hour
 from riskloom.schemas import SCORE_LOG_SCHEMA
 from riskloom.sources.files import batch_folders, write_once
 
@@ -24,7 +25,7 @@ def log_stream(spark: SparkSession, folder: str, glob: str | None = None, max_fi
 
 
 def start_hourly_counts(log: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    counts = log.groupBy(F.date_trunc("hour", "prediction_time").alias("hour"), "prediction").agg(
+    counts = log.groupBy(utc_hour("prediction_time").alias("hour"), "prediction").agg(
         F.count(F.lit(1)).alias("count"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.operators.labels import attach_labels
 from riskloom.schemas import INPUT_COLUMNS, STAGED_SCHEMA
-from riskloom.sources.files import batch_folders, exists, write_once
+from riskloom.sources.files import batch_folders, finished, write_once
 
 LABELLED_COLUMNS = ["topic", "partition", "offset", *INPUT_COLUMNS, "Class"]
 
@@ -25,8 +25,7 @@ def write_labelled_batch(labelled: DataFrame, out: str) -> dict:
                           F.count_if(F.col("Class") == 1).alias("class_1")).first().asDict()
     if counts["records"] == 0:
         return {**counts, "success": False, "path": None}
-    write_once(labelled, out)
-    return {**counts, "success": True, "path": out}
+    return {**counts, "success": True, "path": write_once(labelled, out)}
 
 
 def start_label_watch(spark: SparkSession, staging_dir: str, history: DataFrame, out_dir: str, checkpoint: str,
@@ -42,15 +41,15 @@ def start_label_watch(spark: SparkSession, staging_dir: str, history: DataFrame,
     def per_file(batch: DataFrame, batch_id: int) -> None:
         target = f"{out_dir}/batch={batch_id:08d}"
         report = f"{out_dir}/_reports/batch={batch_id:08d}"
-        if exists(batch.sparkSession, f"{report}/_SUCCESS"):
+        if finished(batch.sparkSession, report):
             return
         lab = label_staged(batch.select(*LABELLED_COLUMNS[:-1], "source_file"), history)
         res = write_labelled_batch(lab.select(*LABELLED_COLUMNS, "source_file"), target)
         files = [r[0] for r in batch.select("source_file").distinct().collect()]
-        batch.sparkSession.createDataFrame(
+        write_once(batch.sparkSession.createDataFrame(
             [(batch_id, f, res["records"], res["class_0"], res["class_1"], res["success"]) for f in files],
             "batch_id long, source_file string, records long, class_0 long, class_1 long, matched boolean",
-        ).coalesce(1).write.mode("append").parquet(report)
+        ).coalesce(1), report)
 
     w = stream.writeStream.foreachBatch(per_file).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="60 seconds")
