@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.operators.cleaning import clean_transactions as clean_rows
+from riskloom.operators.cleaning import clean_transactions as clean_rows, drop_copies
 from riskloom.operators.features import (add_time_features, amount_stats as fit_amount_stats,
                                          apply_amount_features, engineer_features as build_features)
 from riskloom.operators.quantiles import approx_quantiles, exact_quantiles
@@ -47,6 +47,28 @@ LOAD_CSV_HISTORY_SQL = (
 """What loading gives for CSV files that hold the history's table."""
 
 
+def deduplicate_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the cleaned history without double-loaded transactions as the processed dataset.
+
+    Otherwise one copy could be trained on and another tested on.  ``out/report`` says how many rows went,
+    counted while the dataset is written.
+    """
+    out = out or work_dir(spark, "deduplicated")
+    counts = Observation("copies")
+    drop_copies(cleaned(spark, root)).observe(
+        counts, F.count(F.lit(1)).alias("kept"), F.coalesce(F.sum("copies"), F.lit(0)).alias("rows")).write.parquet(f"{out}/rows")
+    kept, rows = counts.get["kept"], counts.get["rows"]
+    write_report(spark.createDataFrame([(rows, kept, rows - kept)], "rows long, kept long, removed long"), f"{out}/report")
+    return spark.read.parquet(f"{out}/rows")
+
+
+DEDUPLICATE_HISTORY_SQL = (
+    f"WITH g AS (SELECT {', '.join(INPUT_COLUMNS)}, max(txn_id) AS txn_id, count(*) AS copies, sum(Class)::BIGINT AS fraud, "
+    f"arg_max(Class, txn_id) AS Class FROM ({CLEAN_SQL}) GROUP BY ALL) "
+    f"SELECT txn_id, {', '.join(V_COLUMNS)}, Amount, Time, Class, copies, "
+    "CASE WHEN Class = 1 THEN copies - fraud ELSE fraud END AS other_label FROM g")
+
+
 def time_order(spark: SparkSession, root: str) -> DataFrame:
     """0-based position of every cleaned row in (Time, txn_id) order."""
     return order_rows(cleaned(spark, root)).select("txn_id", "position")
