@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from riskloom.functions.columns import utc_day
 from riskloom.operators import evaluation as E
+from riskloom.operators.calibration import calibrated_scores
 from riskloom.operators.quantiles import exact_quantiles
 from riskloom.plans.common import labelled_log
 from riskloom.plans.sql_text import LABELED_LOG_SQL
@@ -169,3 +170,9 @@ def live_model_quality(spark: SparkSession, root: str) -> DataFrame:
     return cm.join(ap, keys, "inner").select(
         "day", "model_version", "rows", "positives", "tp", "fp", "tn", "fn", "precision", "recall", "f1",
         "average_precision")
+
+
+def calibrate_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The fraud rate that each score of each model version stands for, by its late-labelled predictions."""
+    judged = _labelled(spark, root).where(~F.isnan("fraud_probability"))
+    return calibrated_scores(judged.withColumn("fraud", F.col("Class") == 1), "model_version", "fraud_probability", "fraud")
