@@ -36,9 +36,13 @@ def attach_labels(left: DataFrame, history: DataFrame, keys: Sequence[str] = JOI
     if label in left.columns and check_pass_through:
         if left.where(F.col(label).isNull()).limit(1).count() == 0:
             return left
+    return join_labels(left, latest_labels(history, keys, label, order), keys, label)
+
+
+def join_labels(left: DataFrame, labels: DataFrame, keys: Sequence[str] = JOIN_KEYS, label: str = "Class") -> DataFrame:
+    """Left join of a table made by ``latest_labels``; a NULL key matches a NULL key."""
     base = left.drop(label) if label in left.columns else left
-    lab = latest_labels(history, keys, label, order)
-    renamed = lab.select(*[F.col(k).alias(f"_lk_{k}") for k in keys], F.col(label))
+    renamed = labels.select(*[F.col(k).alias(f"_lk_{k}") for k in keys], F.col(label))
     cond = None
     for k in keys:
         c = nan_to_null(base[k]).eqNullSafe(renamed[f"_lk_{k}"])

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.operators.labels import attach_labels
+from riskloom.functions.columns import nan_to_null
+from riskloom.operators.labels import attach_labels, join_labels, latest_labels
 from riskloom.schemas import INPUT_COLUMNS, STAGED_SCHEMA
+from riskloom.session import materialize
 from riskloom.sources.files import batch_folders, finished, write_once
 
 LABELLED_COLUMNS = ["topic", "partition", "offset", *INPUT_COLUMNS, "Class"]
@@ -28,12 +30,31 @@ def write_labelled_batch(labelled: DataFrame, out: str) -> dict:
     return {**counts, "success": True, "path": write_once(labelled, out)}
 
 
+def written_labels(history: DataFrame) -> DataFrame:
+    """The latest label of every (Time, Amount), written once in the order of time.
+
+    Each file holds a stretch of time, so that a lookup for a few minutes reads little of the table.
+    """
+    ordered = latest_labels(history).repartitionByRange("Time", "Amount").sortWithinPartitions("Time", "Amount")
+    return materialize(ordered, "label-table")
+
+
+def labels_for(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """The part of the label table between the first and the last time of a small batch, and labels without a time."""
+    time = nan_to_null("Time")
+    first, last = rows.agg(F.min(time), F.max(time)).first()
+    within = F.lit(False) if first is None else F.col("Time").between(first, last)
+    return labels.where(F.col("Time").isNull() | within)
+
+
 def start_label_watch(spark: SparkSession, staging_dir: str, history: DataFrame, out_dir: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Each new staging file becomes one micro-batch and one labelled output folder (or a report row).
 
-    Outputs are keyed by batch id, so a re-run batch finds its output and writes nothing twice.
+    Outputs are keyed by batch id, so a re-run batch finds its output and writes nothing twice.  The history
+    is aggregated to a label table once, at the start; a restart takes up labels that came later.
     """
+    labels = written_labels(history)
     stream = (spark.readStream.schema(STAGED_SCHEMA).option("pathGlobFilter", "*.parquet")
               .option("maxFilesPerTrigger", "1").parquet(staging_dir)
               .withColumn("source_file", F.col("_metadata.file_name")))
@@ -43,7 +64,7 @@ def start_label_watch(spark: SparkSession, staging_dir: str, history: DataFrame,
         report = f"{out_dir}/_reports/batch={batch_id:08d}"
         if finished(batch.sparkSession, report):
             return
-        lab = label_staged(batch.select(*LABELLED_COLUMNS[:-1], "source_file"), history)
+        lab = join_labels(batch.select(*LABELLED_COLUMNS[:-1], "source_file"), labels_for(batch, labels)).where("Class IS NOT NULL")
         res = write_labelled_batch(lab.select(*LABELLED_COLUMNS, "source_file"), target)
         files = [r[0] for r in batch.select("source_file").distinct().collect()]
         write_once(batch.sparkSession.createDataFrame(

@@ -3,10 +3,13 @@
 import os
 
 import pytest
+from pyspark.sql import types as T
 
 from riskloom.plans import monitoring_jobs, stream_inputs, stream_jobs
 from riskloom.session import work_dir
 from riskloom.sources.files import batch_folders, write_once
+from riskloom.streaming.first_delivery import first_deliveries
+from riskloom.streaming.labelling import labels_for, written_labels
 
 
 @pytest.fixture(scope="module")
@@ -40,3 +43,26 @@ def test_serving_features_and_alert_digest_run(spark, small):
     assert stream_inputs.serving_features(spark, small).count() == valid
     digest = monitoring_jobs.alert_digest(spark, small)
     assert digest.where("size(instances) = 0").count() == 0
+
+
+def test_offset_ranges_drop_copies_like_whole_partitions(spark, tmp_path):
+    fields = T.StructType([T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+                           T.StructField("offset", T.LongType())])
+    for file, offsets in enumerate([[0, 1, 2, 9, 10, 11], [2, 3, 10, 12, 25], [25, 24, 0, 40]]):
+        spark.createDataFrame([("t", 0, o) for o in offsets], fields).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(fields).option("maxFilesPerTrigger", "1").parquet(str(tmp_path / "in"))
+    first_deliveries(stream, fields, offsets_per_range=10).writeStream.format("parquet").option("path", str(tmp_path / "out")).option(
+        "checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    landed = sorted(r.offset for r in spark.read.parquet(str(tmp_path / "out")).collect())
+    assert landed == [0, 1, 2, 3, 9, 10, 11, 12, 24, 25, 40]
+
+
+def test_a_file_reads_only_labels_of_its_own_time(spark):
+    history = spark.createDataFrame([(float(t), 1.0, t % 2, t) for t in range(100)] + [(None, 1.0, 1, 100)],
+                                    "Time double, Amount double, Class int, txn_id long")
+    labels = written_labels(history)
+    rows = spark.createDataFrame([(20.0,), (None,), (float("nan"),), (25.0,)], "Time double")
+    found = labels_for(rows, labels)
+    assert {r.Time for r in found.collect()} == {None, *map(float, range(20, 26))}
+    assert "GreaterThanOrEqual(Time,20.0)" in found._jdf.queryExecution().toString()
+    assert {r.Time for r in labels_for(rows.limit(0), labels).collect()} == {None}
