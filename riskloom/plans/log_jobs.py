@@ -54,16 +54,19 @@ FROM h WHERE normal_rows > 0 AND fraud_rows > 0
 
 
 def scoring_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """For each transaction of the topic or the log: its records, its predictions, and what became of it.
+    """For each transaction of the topic or the log: its records, its predictions, and what became of it."""
+    return coverage(validate_messages(read_table(spark, root, "txn_messages")), read_table(spark, root, "score_log"))
+
+
+def coverage(checked: DataFrame, log: DataFrame) -> DataFrame:
+    """The outcome of each transaction, from checked records (key, valid) and logged ids.
 
     Both tables are stacked and counted in one pass, so that ids that only one of them holds, and the
     missing id, need no join.
     """
-    records = validate_messages(read_table(spark, root, "txn_messages")).select(
-        F.col("key").alias("transaction_id"), F.lit(1).alias("record"), F.col("valid").cast("int").alias("valid"),
-        F.lit(0).alias("prediction"))
-    scored = read_table(spark, root, "score_log").select(
-        "transaction_id", F.lit(0).alias("record"), F.lit(0).alias("valid"), F.lit(1).alias("prediction"))
+    records = checked.select(F.col("key").alias("transaction_id"), F.lit(1).alias("record"), F.col("valid").cast("int").alias("valid"),
+                             F.lit(0).alias("prediction"))
+    scored = log.select("transaction_id", F.lit(0).alias("record"), F.lit(0).alias("valid"), F.lit(1).alias("prediction"))
     counts = records.unionByName(scored).groupBy("transaction_id").agg(
         F.sum("record").alias("records"), F.sum("valid").alias("valid_records"), F.sum("prediction").alias("predictions"))
     outcome = (F.when(F.col("transaction_id").isNull(), "untraceable").when(F.col("records") == 0, "unknown")
