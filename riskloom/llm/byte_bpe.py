@@ -30,7 +30,7 @@ SAFE_CUT = r"(?<=\p{L}) (?=\p{L})"
 """Between two words and before the space, the split pattern always ends a cut."""
 PIECE = 1 << 16
 WINDOW = 512
-LONGEST_CACHED = 64
+LONGEST_REMEMBERED = 64
 NO_RANK = 1 << 60
 OUTPUT = [StructField("token_ids", ArrayType(IntegerType())), StructField("restored", BooleanType())]
 
@@ -90,7 +90,7 @@ class ByteBpe:
         self._prepare()
 
     def _prepare(self) -> None:
-        self.cache = BoundedCache(lambda cut: self.merge(cut.encode("utf-8", "surrogatepass")), self.remembered)
+        self.cache = BoundedCache(lambda cut: list(self.cut_tokens(cut)), self.remembered)
         self.find_cuts, self.safe_cut = regex.compile(SPLIT), regex.compile(SAFE_CUT)
         self.find_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
 
@@ -126,6 +126,10 @@ class ByteBpe:
             held = held[done:]
         yield from self.merge(held)
 
+    def cut_tokens(self, cut: str) -> Iterator[int]:
+        """Tokens of one cut, which passes through the window in chunks."""
+        return self.merge_stream(cut[k:k + WINDOW].encode("utf-8", "surrogatepass") for k in range(0, len(cut), WINDOW))
+
     def _pieces(self, text: str) -> Iterator[str]:
         """The text in parts of about PIECE characters, cut only where the split pattern cuts as well."""
         start = 0
@@ -141,11 +145,7 @@ class ByteBpe:
             for piece in self._pieces(text[at:special.start() if special else len(text)]):
                 ids: list[int] = []
                 for cut in self.find_cuts.findall(piece):
-                    if len(cut) <= LONGEST_CACHED:
-                        ids += self.cache[cut]
-                    else:
-                        ids += self.merge_stream(cut[k:k + WINDOW].encode("utf-8", "surrogatepass")
-                                                 for k in range(0, len(cut), WINDOW))
+                    ids += self.cache[cut] if len(cut) <= LONGEST_REMEMBERED else self.cut_tokens(cut)
                 yield ids
             if special:
                 yield [self.special[special[0]]]

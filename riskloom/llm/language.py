@@ -59,6 +59,8 @@ class LanguageModel:
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text and its posterior probability."""
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         rows, starts, letters = ngram_buckets(texts)
         total = np.tile(self.prior, (len(texts), 1))
         for k, table in enumerate(self.log_prob):
@@ -88,14 +90,14 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", smoothing
     """Fit the model on every row whose text and language are not NULL.
 
     The driver receives one count per language and bucket that occurs, whatever the number of rows.
-    Raises ValueError if no row has a language.
+    If no row has a language, every text is undetermined.  Repeated rows count as often as they occur.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     counts = (rows.mapInPandas(_count_ngrams, "lang string, bucket long, n long")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counts["lang"].unique())
     if not languages:
-        raise ValueError("no labelled document to learn a language from")
+        return LanguageModel([], np.zeros((0, BUCKETS + 1)), np.zeros(0))
     table = np.zeros((len(languages), BUCKETS + 1))
     table[counts["lang"].map(languages.index).to_numpy(int), counts["bucket"].to_numpy(int)] = counts["n"]
     documents, table = table[:, -1].copy(), table[:, :-1] + smoothing

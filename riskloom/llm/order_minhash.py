@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from riskloom.operators.ordering import running_totals
+from riskloom.operators.ordering import running_totals, with_position
 from riskloom.session import materialize
 
 WORDS = r"\S+"
@@ -96,10 +96,25 @@ def edit_sensitivity(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """Compare every fingerprint with that of an edited text and of another document.
 
     The edited text has its last half (rounded down, in code points) replaced by as many from the start
-    of the next document by falling id; after the smallest id comes the largest.  Needs unique ids.
+    of the next document by falling id; after the smallest id comes the largest.  Where ids repeat or are
+    NULL, every row still gets one of its own: rows are numbered first, by id, then text, NULL ids before
+    all others, and the number decides which one is next.
     Returns (doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next).
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
+    if not texts.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        rows = materialize(texts.select(F.col("doc_id").alias("own_id"), "text", F.monotonically_increasing_id().alias("row")), "numbered-texts")
+        keys = rows.select("own_id", "row", F.col("own_id").isNotNull().cast("int").alias("named"), F.coalesce(
+            "own_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("hash"))
+        numbers = materialize(with_position(keys, ["named", "id", "hash", "row"], name="number").select("own_id", "row", "number"), "text-numbers")
+        compared = _edit_sensitivity(rows.join(numbers.select("row", "number"), "row").select(F.col("number").alias("doc_id"), "text"))
+        named = numbers.select("own_id", F.col("number").alias("doc_id"))
+        return compared.join(named, "doc_id").withColumn("doc_id", F.col("own_id")).drop("own_id")
+    return _edit_sensitivity(texts)
+
+
+def _edit_sensitivity(texts: DataFrame) -> DataFrame:
+    """``edit_sensitivity`` for (doc_id, text) without NULL or repeated ids."""
     prints = materialize(with_fingerprint(texts.withColumn("n_chars", F.length("text").cast("long")), "text", "print")
                          .drop("text"), "fingerprints")
     largest = prints.agg(F.max("doc_id")).first()[0]

@@ -80,13 +80,18 @@ class QualityModel:
 
 
 def fit(batches: Iterable[pd.DataFrame]) -> QualityModel:
-    """Word vectors, network and temperature from rows (text, label); a fifth of the rows only sets the temperature."""
+    """Word vectors, network and temperature from rows (text, label); a fifth of the rows only sets the temperature.
+
+    Without rows the network is all zeros, so that every text gets 0.5.
+    """
     cache, documents, labels = word_buckets(), [], []
     for batch in batches:
         documents += [np.array([cache[w] for w in find_words(t or "")], np.int32) for t in batch["text"]]
         labels += batch["label"].tolist()
     if not labels:
-        raise ValueError("no labelled document to learn quality from")
+        width = 2 * DIMENSIONS + 2
+        return QualityModel(index_vectors(), np.zeros(width), np.ones(width),
+                            [np.zeros((width, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(1)], 1.0)
     vectors, target = context_vectors(documents), np.array(labels, float)
     features = np.array([pooled(d, vectors) for d in documents])
     held = np.arange(len(target)) % 5 == 0

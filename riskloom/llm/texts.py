@@ -68,8 +68,12 @@ def bounded_sample(labelled: DataFrame, id_column: str, label: str, most: int) -
 
 
 def fit_in_task(rows: DataFrame, fit: Callable[[Iterable[pd.DataFrame]], object]) -> object:
-    """``fit`` over the rows in one task, for samples of bounded size; the driver gets only the result."""
+    """``fit`` over the rows in one task, for samples of bounded size; the driver gets only the result.
+
+    Without rows ``fit`` gets no batch.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"model": [pickle.dumps(fit(batches))]})
 
-    return pickle.loads(rows.repartition(1).mapInPandas(run, "model binary").first()["model"])
+    found = rows.repartition(1).mapInPandas(run, "model binary").first()
+    return pickle.loads(found["model"]) if found else fit([])

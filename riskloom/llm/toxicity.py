@@ -69,7 +69,8 @@ def fit(batches: Iterable[pd.DataFrame]) -> ToxicityModel:
     """Train embeddings and softmax together on rows (text, label) by full-batch Adam.
 
     At first every passage has its document's label.  After a third of the steps, only the worst
-    passage of each document counts, as in scoring.  Both classes weigh the same.
+    passage of each document counts, as in scoring.  Both classes weigh the same.  Without rows that hold a
+    word the weights are zeros, so that every text with words gets 0.5.
     """
     vocabulary: dict[str, int] = {}
     refs, first, last, owner, labels = [], [], [], [], []
@@ -89,7 +90,7 @@ def fit(batches: Iterable[pd.DataFrame]) -> ToxicityModel:
     embeddings = generator.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     weights, bias = generator.normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32), np.zeros(2, np.float32)
     if not labels:
-        return ToxicityModel(embeddings, weights, bias)
+        return ToxicityModel(embeddings, np.zeros_like(weights), bias)
     refs, first, last, owner = map(np.concatenate, (refs, first, last, owner))
     bags = [subwords(w) for w in vocabulary]
     sizes = np.array([len(b) for b in bags])
