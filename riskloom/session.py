@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(app_name: str = "riskloom", master: str | None = None,
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -65,8 +67,18 @@ def materialize(df, purpose: str):
 
     Used where an intermediate result feeds several passes (counts, samples, windows): later
     passes scan the written table instead of recomputing its lineage, and a lost executor
-    recomputes from the written files rather than from the source.
+    recomputes from the written files rather than from the source.  The shuffle files of the write
+    go as soon as it is done, as nothing reads them again; they would stay on the executors' disks
+    until the driver collects garbage.
     """
-    path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark, path = df.sparkSession, work_dir(df.sparkSession, purpose)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.parquet(path)
