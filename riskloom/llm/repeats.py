@@ -305,7 +305,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     Copies of a whole text wait until the end: only the first one is searched, and all passages of the
     others go.  Of all spans only hashes are shuffled; texts of spans follow where different texts share a
-    hash.  All joins take the texts by id in the same way, so Spark deals them out once.
+    hash.  What the suffix arrays find is written before the texts are cut, so that the spans' texts have
+    left the disks by then.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     version = F.xxhash64("text").alias("version")
@@ -317,9 +318,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
               .select("doc_id", F.array(F.lit(0), F.col("size") - (LENGTH - 1)).alias("runs")))
     listed = texts.join(lists, "doc_id", "left")
     places = listed.mapInPandas(_places, "hash long, digest long, doc_id long, start int")
-    holders = (distinct_spans(listed)
-               .repartition("hash").sortWithinPartitions("hash")
-               .mapInPandas(_sort_spans, "hash long, digest long, first int, end int, holder long"))
+    holders = materialize(distinct_spans(listed).repartition("hash").sortWithinPartitions("hash")
+                          .mapInPandas(_sort_spans, "hash long, digest long, first int, end int, holder long"), "passage-holders")
     runs = (places.join(holders, ["hash", "digest"]).where("holder < doc_id")
             .groupBy("doc_id").agg(F.flatten(F.collect_list(F.array(F.expr("start + first"), F.expr("start + end")))).alias("runs"))
             .unionByName(copies))
