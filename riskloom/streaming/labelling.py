@@ -1,4 +1,4 @@
-"""Label each newly landed staging file exactly once, one labelled batch per file."""
+"""Label each newly landed staging file exactly once, one labelled output per file."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from riskloom.session import materialize
 from riskloom.sources.files import batch_folders, finished, write_once
 
 LABELLED_COLUMNS = ["topic", "partition", "offset", *INPUT_COLUMNS, "Class"]
+FILES_AT_ONCE = 1000
 
 
 def label_staged(staged: DataFrame, history: DataFrame) -> DataFrame:
@@ -48,31 +49,37 @@ def labels_for(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def start_label_watch(spark: SparkSession, staging_dir: str, history: DataFrame, out_dir: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Each new staging file becomes one micro-batch and one labelled output folder (or a report row).
+                      available_now: bool = True, files_at_once: int = FILES_AT_ONCE) -> StreamingQuery:
+    """Each new staging file becomes one labelled output folder (``source_file=...``) and one report row.
 
-    Outputs are keyed by batch id, so a re-run batch finds its output and writes nothing twice.  The history
-    is aggregated to a label table once, at the start; a restart takes up labels that came later.
+    Files that wait together are labelled by one micro-batch.  Outputs are keyed by batch id, so a re-run batch
+    finds its output and writes nothing twice.  The history is aggregated to a label table once, at the start;
+    a restart takes up labels that came later.
     """
     labels = written_labels(history)
     stream = (spark.readStream.schema(STAGED_SCHEMA).option("pathGlobFilter", "*.parquet")
-              .option("maxFilesPerTrigger", "1").parquet(staging_dir)
+              .option("maxFilesPerTrigger", str(files_at_once)).parquet(staging_dir)
               .withColumn("source_file", F.col("_metadata.file_name")))
 
-    def per_file(batch: DataFrame, batch_id: int) -> None:
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
         target = f"{out_dir}/batch={batch_id:08d}"
         report = f"{out_dir}/_reports/batch={batch_id:08d}"
         if finished(batch.sparkSession, report):
             return
-        lab = join_labels(batch.select(*LABELLED_COLUMNS[:-1], "source_file"), labels_for(batch, labels)).where("Class IS NOT NULL")
-        res = write_labelled_batch(lab.select(*LABELLED_COLUMNS, "source_file"), target)
-        files = [r[0] for r in batch.select("source_file").distinct().collect()]
-        write_once(batch.sparkSession.createDataFrame(
-            [(batch_id, f, res["records"], res["class_0"], res["class_1"], res["success"]) for f in files],
-            "batch_id long, source_file string, records long, class_0 long, class_1 long, matched boolean",
-        ).coalesce(1), report)
-
-    w = stream.writeStream.foreachBatch(per_file).option("checkpointLocation", checkpoint)
+        looked_up = join_labels(batch.select(*LABELLED_COLUMNS[:-1], "source_file"), labels_for(batch, labels))
+        # All rows of a staging file meet in one task, which writes the file's output.
+        looked_up = looked_up.repartition("source_file").persist()
+        counts = looked_up.groupBy("source_file").agg(
+            F.count("Class").alias("records"), F.count_if(F.col("Class") == 0).alias("class_0"),
+            F.count_if(F.col("Class") == 1).alias("class_1"))
+        labelled = looked_up.where(F.col("Class").isNotNull()).select(*LABELLED_COLUMNS, "source_file")
+        if not labelled.isEmpty():
+            write_once(labelled, target, partition_by=["source_file"])
+        write_once(counts.select(F.lit(batch_id).cast("long").alias("batch_id"), "source_file", "records", "class_0", "class_1",
+                                 (F.col("records") > 0).alias("matched")).coalesce(1), report)
+        looked_up.unpersist()
+
+    w = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="60 seconds")
     return w.start()
 
@@ -83,4 +90,4 @@ def read_labelled(spark: SparkSession, out_dir: str) -> DataFrame:
     if not folders:
         return spark.createDataFrame([], STAGED_SCHEMA).select(*LABELLED_COLUMNS[:-1]).withColumn(
             "Class", F.lit(None).cast("int")).withColumn("source_file", F.lit(None).cast("string"))
-    return spark.read.parquet(*folders).select(*cols)
+    return spark.read.option("basePath", out_dir).parquet(*folders).select(*cols)

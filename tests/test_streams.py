@@ -93,6 +93,28 @@ def test_label_batch_and_watch_equal_label_join(spark, request, which):
     frames_equal(spark_pdf(watch.drop("source_file")), spark_pdf(exp), KEY)
 
 
+def test_watch_labels_waiting_files_together(spark, tmp_path):
+    """Three waiting files take one micro-batch, and still give an output per file and a report on each."""
+    staging, out = tmp_path / "staging", str(tmp_path / "out")
+    staging.mkdir()
+    history = spark.createDataFrame([(1, 0.0, 1.0, 0), (2, 0.0, 2.0, 1), (3, 2.0, 2.0, 1)], "txn_id long, Time double, Amount double, Class int")
+
+    def watch(*arriving):
+        for i, time in arriving:
+            pd.DataFrame({"topic": ["t"] * 2, "partition": pd.Series([0, 0], dtype="int32"), "offset": [2 * i, 2 * i + 1],
+                          "Time": [time] * 2, "Amount": [1.0, 2.0]}).to_parquet(staging / f"f{i}.parquet", index=False)
+        L.start_label_watch(spark, str(staging), history, out, str(tmp_path / "checkpoint")).awaitTermination()
+
+    watch((0, 0.0), (1, 1.0), (2, 2.0))
+    assert [f for f in os.listdir(out) if f.startswith("batch=")] == ["batch=00000000"]
+    assert sorted(f for f in os.listdir(f"{out}/batch=00000000") if "=" in f) == ["source_file=f0.parquet", "source_file=f2.parquet"]
+    report = spark.read.parquet(f"{out}/_reports/batch=00000000").orderBy("source_file").drop("batch_id").collect()
+    assert [tuple(r) for r in report] == [("f0.parquet", 2, 1, 1, True), ("f1.parquet", 0, 0, 0, False), ("f2.parquet", 1, 0, 1, True)]
+    watch((3, 2.0))
+    assert sorted(tuple(r) for r in L.read_labelled(spark, out).select("source_file", "offset", "Class").collect()) == [
+        ("f0.parquet", 0, 0), ("f0.parquet", 1, 1), ("f2.parquet", 5, 1), ("f3.parquet", 7, 1)]
+
+
 def _batch_rolling(spark, root):
     v = validate_messages(read_table(spark, root, "txn_messages")).where("valid")
     return rolling_amount_stats(v, ["offset"], keep=KEY, group_by=["topic", "partition"]).select(
