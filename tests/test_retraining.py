@@ -1,6 +1,7 @@
 """Weekly backtests and whole retraining cycles, with small models on the test tables and on made-up rows."""
 
 import datetime as dt
+import threading
 
 import pandas as pd
 import pytest
@@ -17,7 +18,10 @@ SMALL = {"n_trees": 2, "max_depth": 3}
 NOW = dt.datetime(2026, 4, 1, 12)
 
 
-def test_later_weeks_change_nothing_before_them(spark, sf001):
+def test_later_weeks_change_nothing_before_them(spark, sf001, monkeypatch):
+    # The models of all three weeks are fitted at the same time: none starts before the others are there.
+    together, fit = threading.Barrier(3, timeout=120), R.TR.fit
+    monkeypatch.setattr(R.TR, "fit", lambda *a, **k: (together.wait(), fit(*a, **k))[1])
     history = cleaned(spark, sf001)
     first = spark_pdf(R.weekly_backtest(history, **SMALL)).set_index("week").sort_index()
     sizes = duck(sf001, f"SELECT floor(Time / 604800)::BIGINT AS week, count(*) AS n, sum(Class) AS pos FROM ({CLEAN_SQL}) GROUP BY 1 ORDER BY 1")
