@@ -7,20 +7,18 @@ the Shapley values have a closed form.  Their sum over all leaves is exact, with
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import factorial
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, functions as F
 
+from riskloom.operators.boosting import BoostedTrees
 from riskloom.schemas import FEATURE_COLUMNS
 
 ROWS_AT_ONCE = 64
-_LINE = re.compile(r"( *)(If|Else|Predict)(?:: | \(feature (\d+) (?:<=|>) )([^)\s]+)")
 
 
 @dataclass
@@ -36,28 +34,29 @@ class Leaves:
     """Log-odds from trees without a split."""
 
 
-def model_leaves(model: PipelineModel) -> Leaves:
+def model_leaves(model: BoostedTrees) -> Leaves:
     """The leaves of a boosted classifier; their values add up to the log-odds of fraud."""
-    gbt = model.stages[-1]
     feature, low, high, starts, value, constant = [], [], [], [], [], 0.0
-    for tree, weight in zip(gbt.trees, gbt.treeWeights):
-        path: list[tuple[int, int, bool, float]] = []
-        for indent, kind, column, number in _LINE.findall(tree.toDebugString):
-            path = [step for step in path if step[0] < len(indent)]
-            if kind != "Predict":
-                path.append((len(indent), int(column), kind == "If", float(number)))
-                continue
-            # The classifier's probability is the logistic function of twice the weighted sum.
-            odds = 2 * weight * float(number)
-            if not path:
-                constant += odds
-                continue
-            starts.append(len(feature))
-            value.append(odds)
-            for own in sorted({step[1] for step in path}):
-                feature.append(own)
-                low.append(max((t for _, c, left, t in path if c == own and not left), default=-np.inf))
-                high.append(min((t for _, c, left, t in path if c == own and left), default=np.inf))
+    for inputs, thresholds, leaves in zip(model.inputs, model.thresholds, model.values):
+        nodes: list[tuple[int, dict[int, tuple[float, float]]]] = [(0, {})]
+        while nodes:
+            node, path = nodes.pop()
+            if node < len(inputs):
+                own, cut = int(inputs[node]), thresholds[node]
+                least, most = path.get(own, (-np.inf, np.inf))
+                if np.isinf(cut):
+                    nodes.append((2 * node + 1, path))
+                else:
+                    nodes += [(2 * node + 2, path | {own: (max(least, cut), most)}), (2 * node + 1, path | {own: (least, min(most, cut))})]
+            elif path:
+                starts.append(len(feature))
+                value.append(leaves[node - len(inputs)])
+                for own, (least, most) in sorted(path.items()):
+                    feature.append(own)
+                    low.append(least)
+                    high.append(most)
+            else:
+                constant += leaves[node - len(inputs)]
     return Leaves(np.array(feature, int), np.array(low), np.array(high), np.array(starts, int), np.array(value), constant)
 
 
@@ -86,7 +85,7 @@ def shapley_values(leaves: Leaves, rows: np.ndarray, baseline: np.ndarray) -> tu
     return np.concatenate(added) if added else np.zeros(rows.shape), np.concatenate(odds) if odds else np.zeros(0), float(base)
 
 
-def explain(scored: DataFrame, model: PipelineModel, baseline: dict[str, float | None], row_id: str,
+def explain(scored: DataFrame, model: BoostedTrees, baseline: dict[str, float | None], row_id: str,
             features: list[str] = FEATURE_COLUMNS) -> DataFrame:
     """(row_id, feature, value, contribution, log_odds, base_log_odds), one row per input row and feature.
 

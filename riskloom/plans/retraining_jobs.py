@@ -8,11 +8,11 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from riskloom.operators import evaluation as E
 from riskloom.operators import training as TR
+from riskloom.operators.boosting import BoostedTrees
 from riskloom.operators.features import STAT_COLUMNS, add_time_features, amount_stats, apply_amount_features, stats_frame
 from riskloom.operators.ordering import with_position
 from riskloom.operators.registry import ModelRegistry
@@ -36,7 +36,7 @@ BACKTEST_SCHEMA = ("week bigint, train_rows bigint, test_rows bigint, test_pos b
                    "recall double, f1 double, auprc double")
 
 
-def _with_model_scores(rows: DataFrame, model: PipelineModel, stats: dict, threshold: float) -> DataFrame:
+def _with_model_scores(rows: DataFrame, model: BoostedTrees, stats: dict, threshold: float) -> DataFrame:
     """Probability and decision of rows that have their time gaps, by a model with its own statistics and threshold."""
     feats = apply_amount_features(rows, stats_frame(rows.sparkSession, *[stats[c] for c in STAT_COLUMNS]))
     return TR.score(model, feats).withColumn("prediction", E.decide("fraud_probability", threshold))

@@ -8,12 +8,12 @@ a re-run batch after a restart adds nothing twice.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.operators import evaluation as E
 from riskloom.operators import training as TR
+from riskloom.operators.boosting import BoostedTrees
 from riskloom.operators.features import amount_feature_columns
 from riskloom.schemas import INPUT_COLUMNS
 from riskloom.sources.files import write_once
@@ -33,7 +33,7 @@ def serving_frame(valid: DataFrame, meta: dict) -> DataFrame:
         "time_diff_log", F.lit(0.0)).drop("mean_amt", "median_amt", "threshold_95")
 
 
-def score_records(valid: DataFrame, model: PipelineModel, meta: dict) -> DataFrame:
+def score_records(valid: DataFrame, model: BoostedTrees, meta: dict) -> DataFrame:
     """Prediction-log rows for validated records."""
     scored = TR.score(model, serving_frame(valid, meta))
     decision = E.decide("fraud_probability", float(meta["threshold"]))
